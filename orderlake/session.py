@@ -8,6 +8,7 @@ a private temporary folder, which is what tests and notebooks on one machine use
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -20,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let adaptive execution keep small shuffles spread over the cores, so a
+    # partitioned write of a few MB is not funnelled into one writer task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -71,3 +75,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+@contextlib.contextmanager
+def listing_parallelism(spark: SparkSession):
+    """Lists many folders with at most one task per core.
+
+    Reading a snapshot names one folder per partition.  Spark lists more than
+    32 paths with a job of one task per path (up to 10,000), which costs more
+    than the listing itself; capping the job at the cluster's default
+    parallelism keeps the listing parallel without a task per folder.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
