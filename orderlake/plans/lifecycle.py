@@ -163,3 +163,73 @@ def restore_version(spark: SparkSession, base_dir: str, version: int = 0) -> Dat
     table = _lifecycle(spark, base_dir)
     table.restore(version)
     return table.read().select(*VERSION0_COLUMNS)
+
+
+# The lifecycle stated in plain SQL: each version is a view over the previous one.
+_NO_NULL_BASE = ("order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL"
+                 " AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL"
+                 " AND status IS NOT NULL")
+_UTC_DATE = "CAST(timezone('UTC', order_timestamp) AS DATE)"
+LIFECYCLE_VERSIONS_SQL = f"""
+WITH v0 AS (
+  SELECT order_id, order_timestamp, customer_id, country, amount, currency, status,
+         {_UTC_DATE} AS order_date
+  FROM order_feed WHERE {_NO_NULL_BASE}),
+v1 AS (SELECT * REPLACE (CASE WHEN status = 'CREATED' AND amount > 500 THEN 'PAID'
+                              ELSE status END AS status) FROM v0),
+v2 AS (SELECT * REPLACE (CASE WHEN status = 'CREATED' AND amount < 20 THEN 'CANCELLED'
+                              ELSE status END AS status) FROM v1),
+v3 AS (
+  SELECT *, CAST(NULL AS VARCHAR) AS payment_method, CAST(NULL AS VARCHAR) AS coupon_code FROM v2
+  UNION ALL
+  SELECT order_id, order_timestamp, customer_id, country, amount, currency, status,
+         {_UTC_DATE} AS order_date, payment_method, coupon_code
+  FROM order_batch WHERE {_NO_NULL_BASE}),
+v4 AS (SELECT * REPLACE (CASE WHEN status = 'CREATED' AND amount BETWEEN 100 AND 150
+                              THEN 'CANCELLED' ELSE status END AS status) FROM v3),
+v5 AS (SELECT * FROM v4 WHERE NOT (amount < 10)),
+versions AS (
+  SELECT 0 AS version, 'WRITE' AS operation, order_id, status, amount, country, order_date FROM v0
+  UNION ALL SELECT 1, 'UPDATE', order_id, status, amount, country, order_date FROM v1
+  UNION ALL SELECT 2, 'UPDATE', order_id, status, amount, country, order_date FROM v2
+  UNION ALL SELECT 3, 'WRITE', order_id, status, amount, country, order_date FROM v3
+  UNION ALL SELECT 4, 'UPDATE', order_id, status, amount, country, order_date FROM v4
+  UNION ALL SELECT 5, 'DELETE', order_id, status, amount, country, order_date FROM v5)
+"""
+
+ORDER_LIFECYCLE_SQL = LIFECYCLE_VERSIONS_SQL + "SELECT * FROM v5"
+
+READ_VERSION_SQL = LIFECYCLE_VERSIONS_SQL + "SELECT * FROM v0"
+
+RESTORE_VERSION_SQL = READ_VERSION_SQL
+
+LIFECYCLE_VERSION_SUMMARY_SQL = LIFECYCLE_VERSIONS_SQL + """
+SELECT version, operation, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE status = 'CREATED') AS created,
+       COUNT(*) FILTER (WHERE status = 'PAID') AS paid,
+       COUNT(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+       COUNT(DISTINCT (country, order_date)) AS partitions,
+       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
+FROM versions GROUP BY version, operation
+"""
+
+CHANGE_COUNTS_SQL = LIFECYCLE_VERSIONS_SQL + """,
+n AS (SELECT version, COUNT(*) AS rows FROM versions GROUP BY version),
+upd AS (
+  SELECT 1 AS version, COUNT(*) AS changed FROM v0 WHERE status = 'CREATED' AND amount > 500
+  UNION ALL SELECT 2, COUNT(*) FROM v1 WHERE status = 'CREATED' AND amount < 20
+  UNION ALL SELECT 3, 0
+  UNION ALL SELECT 4, COUNT(*) FROM v3 WHERE status = 'CREATED' AND amount BETWEEN 100 AND 150
+  UNION ALL SELECT 5, 0)
+SELECT a.version, b.rows AS rows_before, upd.changed AS rows_updated,
+       CASE WHEN a.version = 5 THEN b.rows - a.rows ELSE 0 END AS rows_deleted,
+       a.rows AS rows_after
+FROM n a JOIN n b ON b.version = a.version - 1 JOIN upd ON upd.version = a.version
+"""
+
+COMPARE_VERSIONS_SQL = LIFECYCLE_VERSIONS_SQL + """
+SELECT status, COUNT(*) FILTER (WHERE version = 0) AS count_before,
+       COUNT(*) FILTER (WHERE version = 5) AS count_after,
+       COUNT(*) FILTER (WHERE version = 5) - COUNT(*) FILTER (WHERE version = 0) AS change
+FROM versions WHERE version IN (0, 5) GROUP BY status
+"""

@@ -299,3 +299,49 @@ def table_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     return (own.select("table_id", "version", "operation", "files", "size_bytes", "records",
                        "partitions")
             .unionByName(planned))
+
+
+# Reference SQL for the table jobs: what each stored table must read back as.
+_LOADABLE_FEED_SQL = """
+SELECT order_id, order_timestamp, customer_id, country, amount, currency, status,
+       CAST(timezone('UTC', order_timestamp) AS DATE) AS order_date
+FROM order_feed
+WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL
+  AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL AND status IS NOT NULL
+"""
+WRITE_ORDER_TABLE_SQL = _LOADABLE_FEED_SQL
+COMPACT_ORDERS_SQL = _LOADABLE_FEED_SQL
+ZORDER_ORDERS_SQL = _LOADABLE_FEED_SQL
+APPEND_ENFORCE_SCHEMA_SQL = _LOADABLE_FEED_SQL
+
+APPEND_MERGE_SCHEMA_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS payment_method, CAST(NULL AS VARCHAR) AS coupon_code
+FROM ({_LOADABLE_FEED_SQL})
+UNION ALL
+SELECT order_id, order_timestamp, customer_id, country, amount, currency, status,
+       CAST(timezone('UTC', order_timestamp) AS DATE), payment_method, coupon_code
+FROM order_batch
+WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL
+  AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL AND status IS NOT NULL
+"""
+
+PAY_LARGE_ORDERS_SQL = f"""
+SELECT * REPLACE (CASE WHEN status = 'CREATED' AND amount > 500 THEN 'PAID' ELSE status END
+                  AS status)
+FROM ({_LOADABLE_FEED_SQL})
+"""
+
+DELETE_SMALL_ORDERS_SQL = f"SELECT * FROM ({_LOADABLE_FEED_SQL}) WHERE NOT (amount < 10)"
+
+GENERATE_SMALL_FILE_ORDERS_SQL = """
+SELECT 'SMALL' || lpad(CAST(i AS VARCHAR), 3, '0') AS order_id,
+       TIMESTAMPTZ '2024-06-01 00:00:00+00' + i * INTERVAL 1 HOUR AS order_timestamp,
+       'CUST' || lpad(CAST(i AS VARCHAR), 6, '0') AS customer_id,
+       'XX' || lpad(CAST(i % 50 AS VARCHAR), 2, '0') AS country,
+       50.0 AS amount, 'USD' AS currency, 'CREATED' AS status
+FROM range(100) t(i)
+"""
+
+SMALL_FILE_COMPACTION_SQL = """
+SELECT 100 AS orders, 100 AS partitions, 100 AS files_before, 100 AS files_after
+"""
