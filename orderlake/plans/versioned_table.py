@@ -453,10 +453,16 @@ class VersionedTable:
             return self._commit(version, commit, latest, operation, params,
                                 self.schema_at(latest), None,
                                 updated=0, deleted=0, timestamp=timestamp)
-        obs = Observation(f"{operation.lower()}_{commit[:8]}")
-        source = self.read(latest, partitions=touched).observe(
-            obs, F.count_if(counter).alias("_changed"))
-        written = self._write_rows(new_rows(source), commit)
+        source = self.read(latest, partitions=touched)
+        obs = None
+        if operation == "UPDATE":
+            # Count changed rows on the way out, from a marker set on the way in.
+            obs = Observation(f"{operation.lower()}_{commit[:8]}")
+            out = (new_rows(source.withColumn("_changed", counter))
+                   .observe(obs, F.count_if("_changed").alias("changed")).drop("_changed"))
+        else:
+            out = new_rows(source)
+        written = self._write_rows(out, commit)
         entries = self._replace_entries(written, touched)
         schema = self.schema_at(latest)
         # Materialise the entries (and with them the observed counts) once.
@@ -465,7 +471,7 @@ class VersionedTable:
                           if f.name not in ("version", "commit")])
          .coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.files_root}/version={version}/commit={commit}"))
-        changed = int(obs.get.get("_changed", 0) or 0)
+        changed = int(obs.get.get("changed", 0) or 0) if obs is not None else 0
         return self._commit_written(version, commit, latest, operation, params, schema,
                                     changed, timestamp)
 
