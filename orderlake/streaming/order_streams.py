@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.dates import utc_date
 from orderlake.functions.money import MONEY_DECIMAL
 from orderlake.functions.rules import RULE_NAMES, broken_rules, no_null_base
 from orderlake.operators.transforms import with_order_date
@@ -164,19 +165,21 @@ def stream_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_order_ingest(spark, feed_stream(spark, base_dir), root)
 
 
-def run_latest_status(spark: SparkSession, stream: DataFrame, root: str,
-                      buckets: int = 16) -> DataFrame:
+def run_latest_status(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Upserts each micro-batch into a current-state table keyed by order_id.
 
-    The state table is partitioned by a hash bucket of the key, since a row
-    may lack the country or time that would otherwise place it.
+    The state table is partitioned by the order's UTC day (``unknown`` for a
+    row without a time), so a batch of re-sent recent orders rewrites only
+    the recent days it touches.  Rows may lack the country that would
+    otherwise place them, which is why the day alone is the partition key.
     """
     table = VersionedTable(spark, f"{root}/current", name="order_state",
-                           partition_by=("key_bucket",))
+                           partition_by=("order_day",))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(F.col("order_id").isNotNull())
-                .withColumn("key_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))))
+        day = F.coalesce(F.date_format(utc_date("order_timestamp"), "yyyy-MM-dd"),
+                         F.lit("unknown"))
+        rows = batch.where(F.col("order_id").isNotNull()).withColumn("order_day", day)
         if not rows.isEmpty():
             table.merge_latest(rows, "order_id", "ingested_at")
 
