@@ -95,11 +95,6 @@ def _aware(ts) -> dt.datetime:
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts
 
 
-def _folder_of(uri: str) -> str:
-    """On-storage folder of a file from its ``_metadata.file_path`` URI."""
-    return urllib.parse.unquote(uri.rsplit("/", 1)[0])
-
-
 class VersionedTable:
     """A versioned order table partitioned by ``partition_by`` under ``root``."""
 
@@ -453,7 +448,9 @@ class VersionedTable:
             return self._commit(version, commit, latest, operation, params,
                                 self.schema_at(latest), None,
                                 updated=0, deleted=0, timestamp=timestamp)
-        source = self.read(latest, partitions=touched)
+        # The snapshot is already listed; the semi join on the partition keys
+        # prunes it to the touched partitions at run time (dynamic pruning).
+        source = current.join(touched, self.partition_by, "left_semi")
         obs = None
         if operation == "UPDATE":
             # Count changed rows on the way out, from a marker set on the way in.
@@ -733,6 +730,33 @@ class VersionedTable:
                 .groupBy(*self.partition_by, "path", "size_bytes")
                 .agg(F.count(F.lit(1)).alias("num_records")))
 
+    def detail(self) -> DataFrame:
+        """``name, location, partitionColumns, numFiles, sizeInBytes`` of the latest version."""
+        from orderlake.operators import table_log
+        out = table_log.table_detail(self.as_file_log(), self.as_commit_log())
+        return out.select("name", F.lit(self.root).alias("location"), "partitionColumns",
+                          "numFiles", "sizeInBytes")
+
+    def auto_compact(self, min_files: int = 4,
+                     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int | None:
+        """Compacts the partitions the latest write left with ``min_files`` or more files.
+
+        Returns the OPTIMIZE version, or None when the latest version was not
+        a write, update, delete or merge, or left no partition fragmented.
+        """
+        latest = self._resolve(None)
+        if self._history_row(latest)["operation"] not in ("WRITE", "UPDATE", "DELETE", "MERGE"):
+            return None
+        commit = self._history_row(latest)["commit"]
+        added = (self.entries().where((F.col("version") == latest) & (F.col("commit") == commit)
+                                      & F.col("path").isNotNull())
+                 .select(*self.partition_by).distinct())
+        fragmented = (self.partition_files(latest).where(F.col("files") >= min_files)
+                      .join(added, self.partition_by, "left_semi"))
+        if fragmented.isEmpty():
+            return None
+        return self.compact(target_file_bytes, partitions=fragmented)
+
     def register(self, name: str | None = None, version: int | None = None) -> str:
         """Makes a snapshot queryable by name in SQL (a temporary view)."""
         view = name or self.name

@@ -71,3 +71,22 @@ def order_rows(drops: DataFrame) -> DataFrame:
             for name, kind in ORDER_FIELDS]
     rows = items.select("drop_id", *cols)
     return rows.withColumn("order_timestamp", utc_timestamp(F.col("order_timestamp")))
+
+
+JSON_ORDER_SCHEMA = ("order_id string, order_timestamp string, customer_id string, "
+                     "country string, amount double, currency string, status string, "
+                     "payment_method string, coupon_code string")
+
+
+def read_orders_json(spark, path: str, extended: bool = False) -> DataFrame:
+    """Reads files holding JSON arrays of orders (pretty-printed or compact).
+
+    ``multiLine`` is required: without it a pretty-printed array reads as rows
+    of NULLs without any error.  ``FAILFAST`` turns a malformed file into an
+    error instead of a silently empty row.  Timestamps are converted to UTC.
+    """
+    df = (spark.read.schema(JSON_ORDER_SCHEMA).option("multiLine", True)
+          .option("mode", "FAILFAST").json(path))
+    df = df.withColumn("order_timestamp", utc_timestamp(F.col("order_timestamp")))
+    keep = [n for n, _ in ORDER_FIELDS if extended or n not in ("payment_method", "coupon_code")]
+    return df.select(*keep)

@@ -82,3 +82,22 @@ def test_order_rows_are_typed_and_in_utc(spark):
     assert utc["B"] == utc["C"] == dt.datetime(2024, 1, 2, 10, 0, tzinfo=dt.timezone.utc)
     assert rows["A"]["amount"] == 12.5 and rows["B"]["amount"] == 3.0
     assert rows["C"]["customer_id"] is None and rows["C"]["amount"] is None
+
+
+def test_read_orders_json_files(spark, tmp_path):
+    # A made-up pretty-printed file of three orders.
+    (tmp_path / "orders.json").write_text(
+        '[\n {"order_id": "ORD1", "order_timestamp": "2024-01-15T10:00:00Z",\n'
+        '  "customer_id": "CUST1", "country": "US", "amount": 2500.0,\n'
+        '  "currency": "USD", "status": "CREATED"},\n'
+        ' {"order_id": "ORD2", "order_timestamp": "2024-01-16T09:30:00Z",\n'
+        '  "customer_id": "CUST2", "country": "IN", "amount": 490.73,\n'
+        '  "currency": "INR", "status": "PAID"},\n'
+        ' {"order_id": "ORD3", "order_timestamp": "2024-01-16T23:00:00+05:30",\n'
+        '  "customer_id": "CUST3", "country": "UK", "amount": 0.0,\n'
+        '  "currency": "GBP", "status": "CANCELLED"}\n]\n')
+    df = json_drops.read_orders_json(spark, str(tmp_path / "orders.json"))
+    rows = {r["order_id"]: r for r in df.collect()}
+    assert len(rows) == 3 and df.columns[0] == "order_id" and "coupon_code" not in df.columns
+    assert rows["ORD1"]["amount"] == 2500.0
+    assert rows["ORD3"]["order_timestamp"].replace(tzinfo=None) == dt.datetime(2024, 1, 16, 17, 30)

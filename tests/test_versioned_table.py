@@ -151,3 +151,15 @@ def test_own_log_feeds_the_log_analytics(spark, tmp_root):
              table_log.version_file_stats(t.as_file_log(), t.as_commit_log()).collect()}
     assert stats[0]["records"] == 6 and stats[1]["records"] == 3
     assert stats[0]["partitions"] == 4 and stats[1]["partitions"] == 3
+
+
+def test_auto_compact_and_detail(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    for i in range(3):
+        t.append(spark.createDataFrame([(f"n{i}", "c", "US", 1.0 + i, "PAID", D1)], DDL))
+    assert t.auto_compact(min_files=5) is None
+    v = t.auto_compact(min_files=4)
+    assert v is not None and t.history().first()["operation"] == "OPTIMIZE"
+    d = t.detail().first()
+    assert d["partitionColumns"] == ["country", "order_date"]
+    assert d["numFiles"] == t.live_files().count()
