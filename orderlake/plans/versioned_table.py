@@ -294,8 +294,7 @@ class VersionedTable:
             f"partition columns {', '.join(self.partition_by)} must not be NULL or empty")))
         return df.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
 
-    def _write_rows(self, df: DataFrame, commit: str, observation: Observation | None = None,
-                    observed: Sequence[Column] = ()) -> DataFrame:
+    def _write_rows(self, df: DataFrame, commit: str) -> DataFrame:
         """Writes rows into a new commit folder; returns their file entries.
 
         A ``rebalance`` on the partition keys gives each partition one writer
@@ -303,8 +302,6 @@ class VersionedTable:
         partition gets few files instead of one per upstream task.
         """
         rows = self._check_partition_keys(df)
-        if observation is not None:
-            rows = rows.observe(observation, F.count(F.lit(1)).alias("_rows"), *observed)
         return self._write_shaped(rows.hint("rebalance", *self.partition_by), commit)
 
     def _new_commit(self) -> tuple[int, str, int | None]:
@@ -354,6 +351,9 @@ class VersionedTable:
          .parquet(f"{self.files_root}/version={version}/commit={commit}"))
         before = self._rows_at(latest)
         after = self._rows_after(latest, version, commit, schema)
+        if operation in ("UPDATE", "DELETE"):
+            updated = updated or 0
+            deleted = before - after if operation == "DELETE" else 0
         ts = self._next_timestamp(timestamp)
         row = (ts, operation, {k: str(v) for k, v in params.items()}, schema.json(), before,
                updated, deleted, after, retained_from)
@@ -460,31 +460,10 @@ class VersionedTable:
         else:
             out = new_rows(source)
         written = self._write_rows(out, commit)
-        entries = self._replace_entries(written, touched)
-        schema = self.schema_at(latest)
-        # Materialise the entries (and with them the observed counts) once.
-        (entries.select(*[F.col(f.name).cast(f.dataType)
-                          for f in self._entry_schema(schema=schema).fields
-                          if f.name not in ("version", "commit")])
-         .coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.files_root}/version={version}/commit={commit}"))
         changed = int(obs.get.get("changed", 0) or 0) if obs is not None else 0
-        return self._commit_written(version, commit, latest, operation, params, schema,
-                                    changed, timestamp)
-
-    def _commit_written(self, version, commit, latest, operation, params, schema, changed,
-                        timestamp) -> int:
-        before = self._rows_at(latest)
-        after = self._rows_after(latest, version, commit, schema)
-        updated = changed if operation == "UPDATE" else 0
-        deleted = before - after if operation == "DELETE" else 0
-        ts = self._next_timestamp(timestamp)
-        row = (ts, operation, {k: str(v) for k, v in params.items()}, schema.json(), before,
-               updated, deleted, after, None)
-        hist_schema = T.StructType(HISTORY_SCHEMA.fields[:-2])
-        (self.spark.createDataFrame([row], hist_schema).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.history_root}/version={version}/commit={commit}"))
-        return version
+        return self._commit(version, commit, latest, operation, params, self.schema_at(latest),
+                            self._replace_entries(written, touched), updated=changed,
+                            timestamp=timestamp)
 
     def update(self, condition: Column, assignments: Mapping[str, Column], predicate: str = "",
                timestamp: dt.datetime | None = None) -> int | None:
