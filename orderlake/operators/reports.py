@@ -108,7 +108,9 @@ def status_share(df: DataFrame) -> DataFrame:
     """
     counts = df.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
-    return (counts.withColumn("percentage", half_up_ratio(F.col("count") * 100, total, 1))
+    return (counts.withColumn("_total", total)
+            .select("status", "count",
+                    half_up_ratio(F.col("count") * 100, F.col("_total"), 1).alias("percentage"))
             .orderBy(F.desc("count"), F.asc_nulls_first("status")))
 
 
