@@ -54,3 +54,26 @@ def json_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = table.read().select(*JSON_COLUMNS)
     unplaced = spark.read.schema(rows.schema).parquet(f"{root}/unplaced")
     return stored.unionByName(unplaced)
+
+
+JSON_ORDER_INGEST_SQL = """
+WITH d AS (
+  SELECT drop_id,
+         CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS text
+  FROM order_drops WHERE body IS NOT NULL),
+o AS (
+  SELECT drop_id, unnest(from_json(text, '["JSON"]')) AS o
+  FROM d WHERE json_valid(text) AND json_type(text) = 'ARRAY'),
+t AS (
+  SELECT drop_id, json_extract_string(o, '$.order_id') AS order_id,
+         TRY_CAST(json_extract_string(o, '$.order_timestamp') AS TIMESTAMPTZ) AS order_timestamp,
+         json_extract_string(o, '$.customer_id') AS customer_id,
+         json_extract_string(o, '$.country') AS country,
+         TRY_CAST(json_extract_string(o, '$.amount') AS DOUBLE) AS amount,
+         json_extract_string(o, '$.currency') AS currency,
+         json_extract_string(o, '$.status') AS status,
+         json_extract_string(o, '$.payment_method') AS payment_method,
+         json_extract_string(o, '$.coupon_code') AS coupon_code
+  FROM o)
+SELECT *, CAST(timezone('UTC', order_timestamp) AS DATE) AS order_date FROM t
+"""

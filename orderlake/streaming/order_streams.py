@@ -115,6 +115,13 @@ def run_daily_revenue(spark: SparkSession, stream: DataFrame, root: str) -> Data
                     F.col("revenue_exact").cast("double").alias("revenue")))
 
 
+STREAM_DAILY_REVENUE_SQL = """
+SELECT CAST(timezone('UTC', order_timestamp) AS DATE) AS order_date, country, COUNT(*) AS orders,
+       CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM order_feed WHERE order_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per day and country, kept up to date as the feed lands."""
     root = scratch_dir(spark, "stream_daily_revenue")
@@ -159,6 +166,15 @@ def run_order_ingest(spark: SparkSession, stream: DataFrame, root: str) -> DataF
     return spark.read.schema(schema).parquet(f"{root}/orders").select(*BASE_NAMES, "order_date")
 
 
+STREAM_ORDER_INGEST_SQL = """
+SELECT order_id, order_timestamp, customer_id, country, amount, currency, status,
+       CAST(timezone('UTC', order_timestamp) AS DATE) AS order_date
+FROM order_feed
+WHERE order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL
+  AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL AND status IS NOT NULL
+"""
+
+
 def stream_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The partitioned order table filled continuously from the landing feed."""
     root = scratch_dir(spark, "stream_order_ingest")
