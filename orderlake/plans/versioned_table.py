@@ -376,6 +376,9 @@ class VersionedTable:
     def _rows_at(self, version: int | None) -> int:
         if version is None:
             return 0
+        recorded = self._history_row(version)["rows_after"]
+        if recorded is not None:
+            return int(recorded)
         row = self.live_files(version).agg(F.sum("num_records").alias("n")).first()
         return int(row["n"] or 0)
 
@@ -644,7 +647,10 @@ class VersionedTable:
         else:
             keyed, key = rows.withColumn("_z", zorder_key(rows, columns)), [F.col("_z")]
         parts = [F.col(p) for p in self.partition_by]
-        shaped = (keyed.repartitionByRange(n, *parts, *key)
+        # A row hash after the key lets the range split a hot key value (one
+        # customer with a large share of a partition) over several tasks.
+        spread = F.xxhash64(*[F.col(c) for c in cols])
+        shaped = (keyed.repartitionByRange(n, *parts, *key, spread)
                   .sortWithinPartitions(*parts, *key).select(*cols))
         version, commit, latest = self._new_commit()
         written = self._write_shaped(shaped, commit)
