@@ -715,6 +715,20 @@ class VersionedTable:
                 .groupBy(*self.partition_by, "path", "size_bytes")
                 .agg(F.count(F.lit(1)).alias("num_records")))
 
+    def count_rows(self, version: int | None = None,
+                   partition_filter: Column | None = None) -> DataFrame:
+        """``total_orders`` of a version, answered from the file entries alone.
+
+        Each entry carries its file's record count, so a full count, or a
+        count restricted by a filter on the partition columns, needs no data
+        file to be opened.
+        """
+        files = self.live_files(version)
+        if partition_filter is not None:
+            files = files.where(partition_filter)
+        return files.agg(F.coalesce(F.sum("num_records"), F.lit(0)).cast("long")
+                         .alias("total_orders"))
+
     def detail(self) -> DataFrame:
         """``name, location, partitionColumns, numFiles, sizeInBytes`` of the latest version."""
         from orderlake.operators import table_log

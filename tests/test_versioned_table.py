@@ -163,3 +163,12 @@ def test_auto_compact_and_detail(spark, tmp_root):
     d = t.detail().first()
     assert d["partitionColumns"] == ["country", "order_date"]
     assert d["numFiles"] == t.live_files().count()
+
+
+def test_counts_from_the_log_equal_data_counts(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    t.delete(F.col("amount") < 10)
+    assert t.count_rows().first()[0] == t.read().count() == 3
+    us = (F.col("country") == "US") & (F.col("order_date") == F.lit(D1))
+    assert t.count_rows(partition_filter=us).first()[0] == t.read().where(us).count() == 1
+    assert t.count_rows(0).first()[0] == len(ROWS)
