@@ -36,6 +36,7 @@ import math
 import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ HISTORY_SCHEMA = T.StructType([
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+class _Replacement(NamedTuple):
+    """New files that replace partitions, and every partition the job touched."""
+    files: DataFrame
+    touched: DataFrame | None
+
+
 class TableError(RuntimeError):
     """A request the table cannot satisfy (unknown version, bad schema, ...)."""
 
@@ -308,20 +315,10 @@ class VersionedTable:
         latest = self.latest_version()
         return (0 if latest is None else latest + 1), uuid.uuid4().hex, latest
 
-    def _replace_entries(self, written: DataFrame, touched: DataFrame | None) -> DataFrame:
-        """Replace entries for written files, plus empty markers for touched
-        partitions that received no row."""
-        entries = written.withColumn("action", F.lit("replace"))
-        if touched is None:
-            return entries
-        empty = (touched.select(*self.partition_by).distinct()
-                 .join(written.select(*self.partition_by).distinct(), self.partition_by,
-                       "left_anti")
-                 .select(*self.partition_by, F.lit(None).cast("string").alias("path"),
-                         F.lit(0).cast("long").alias("size_bytes"),
-                         F.lit(0).cast("long").alias("num_records"),
-                         F.lit("replace").alias("action")))
-        return entries.unionByName(empty)
+    def _replace_entries(self, written: DataFrame, touched: DataFrame | None) -> "_Replacement":
+        """Replace entries for written files; touched partitions that received
+        no file are emptied (marker entries are added at commit time)."""
+        return _Replacement(written.withColumn("action", F.lit("replace")), touched)
 
     def _rows_after(self, latest: int | None, version: int, commit: str,
                     schema: T.StructType) -> int:
@@ -340,15 +337,34 @@ class VersionedTable:
                 params: Mapping[str, str], schema: T.StructType, entries: DataFrame | None,
                 updated: int | None = None, deleted: int | None = None,
                 timestamp: dt.datetime | None = None, retained_from: int | None = None) -> int:
-        """Writes the entries, then the history row that makes the version visible."""
+        """Writes the entries, then the history row that makes the version visible.
+
+        File entries are written first (this runs the scan of the new files
+        once); markers for emptied partitions are then derived from the
+        entries just written rather than from the new files again.
+        """
+        touched = None
+        if isinstance(entries, _Replacement):
+            entries, touched = entries.files, entries.touched
+        stored = T.StructType([f for f in self._entry_schema(schema=schema).fields
+                               if f.name not in ("version", "commit")])
+        folder = f"{self.files_root}/version={version}/commit={commit}"
         if entries is None:
-            entries = self.spark.createDataFrame([], self._entry_schema(schema=schema)).drop(
-                "version", "commit")
-        (entries.select(*[F.col(f.name).cast(f.dataType)
-                          for f in self._entry_schema(schema=schema).fields
-                          if f.name not in ("version", "commit")])
-         .coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.files_root}/version={version}/commit={commit}"))
+            entries = self.spark.createDataFrame([], stored)
+        (entries.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
+         .coalesce(1).write.mode("errorifexists").parquet(folder))
+        if touched is not None:
+            present = self.spark.read.schema(stored).parquet(folder).select(*self.partition_by)
+            empty = (touched.select(*self.partition_by).distinct()
+                     .join(present.distinct(), self.partition_by, "left_anti")
+                     .select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                               if f.name not in self.partition_by else F.col(f.name)
+                               for f in stored.fields])
+                     .withColumn("action", F.lit("replace"))
+                     .withColumn("num_records", F.lit(0).cast("long"))
+                     .withColumn("size_bytes", F.lit(0).cast("long")))
+            empty.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields]).coalesce(1) \
+                .write.mode("append").parquet(folder)
         before = self._rows_at(latest)
         after = self._rows_after(latest, version, commit, schema)
         if operation in ("UPDATE", "DELETE"):
