@@ -52,6 +52,8 @@ def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
         + [T.StructField("path", T.StringType()),
            T.StructField("num_records", T.LongType()),
            T.StructField("size_bytes", T.LongType()),
+           T.StructField("min_values", T.MapType(T.StringType(), T.StringType())),
+           T.StructField("max_values", T.MapType(T.StringType(), T.StringType())),
            T.StructField("version", T.LongType()),
            T.StructField("commit", T.StringType())])
 
@@ -206,6 +208,7 @@ class VersionedTable:
 
     # ----------------------------------------------------------------- read
     def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        """Reads the given partition folders (or single files) of the data root."""
         names = [f.name for f in schema.fields]
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -531,7 +534,7 @@ class VersionedTable:
         target = self._resolve(version)
         latest = self._resolve(None)
         old = self.live_files(target).select(*self.partition_by, "path", "size_bytes",
-                                             "num_records")
+                                             "num_records", "min_values", "max_values")
         touched = self.live_files(latest).select(*self.partition_by).unionByName(
             old.select(*self.partition_by))
         entries = self._replace_entries(old, touched)
@@ -669,7 +672,7 @@ class VersionedTable:
         shaped = (keyed.repartitionByRange(n, *parts, *key, spread)
                   .sortWithinPartitions(*parts, *key).select(*cols))
         version, commit, latest = self._new_commit()
-        written = self._write_shaped(shaped, commit)
+        written = self._write_shaped(shaped, commit, stats_columns=columns)
         touched = self.live_files(latest).select(*self.partition_by)
         entries = self._replace_entries(written, touched)
         params = {"predicate": "[]", "zOrderBy": json.dumps(list(columns), separators=(",", ":"))}
@@ -719,17 +722,63 @@ class VersionedTable:
                          self.schema_at(latest), None, timestamp=now, retained_from=retained)
         return expired.drop("commit").withColumn("deleted", F.col("path").isin(deleted))
 
-    def _write_shaped(self, rows: DataFrame, commit: str) -> DataFrame:
-        """Writes rows already distributed by the caller into a new commit folder."""
+    def _write_shaped(self, rows: DataFrame, commit: str,
+                      stats_columns: Sequence[str] = ()) -> DataFrame:
+        """Writes rows already distributed by the caller into a new commit folder.
+
+        Returns one entry per new file with its record count and, for
+        ``stats_columns`` (string columns), the smallest and largest value in
+        the file, which lets lookups skip files without opening them.
+        """
         out = f"{self.data_root}/commit={commit}"
         rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(out)
         self._own_commits.add(commit)
+        stats = [c for c in stats_columns
+                 if isinstance(rows.schema[c].dataType, T.StringType)]
+        read_cols = rows.select(*self.partition_by, *stats).schema
         with listing_parallelism(self.spark):
-            files = self.spark.read.schema(rows.select(*self.partition_by).schema).parquet(out)
-        return (files.select(*self.partition_by, F.col("_metadata.file_path").alias("path"),
-                        F.col("_metadata.file_size").alias("size_bytes"))
-                .groupBy(*self.partition_by, "path", "size_bytes")
-                .agg(F.count(F.lit(1)).alias("num_records")))
+            files = self.spark.read.schema(read_cols).parquet(out)
+        aggs = [F.count(F.lit(1)).alias("num_records")]
+        aggs += [F.min(c).alias(f"_min_{c}") for c in stats]
+        aggs += [F.max(c).alias(f"_max_{c}") for c in stats]
+        per_file = (files.select(*self.partition_by, *stats,
+                                 F.col("_metadata.file_path").alias("path"),
+                                 F.col("_metadata.file_size").alias("size_bytes"))
+                    .groupBy(*self.partition_by, "path", "size_bytes").agg(*aggs))
+        no_stats = F.lit(None).cast("map<string,string>")
+
+        def bounds(kind: str) -> Column:
+            if not stats:
+                return no_stats
+            return F.create_map(*[x for c in stats for x in (F.lit(c), F.col(f"_{kind}_{c}"))])
+
+        return per_file.select(*self.partition_by, "path", "size_bytes", "num_records",
+                               bounds("min").alias("min_values"),
+                               bounds("max").alias("max_values"))
+
+    def files_for(self, version: int | None = None, equals: Mapping[str, str] | None = None,
+                  partitions: DataFrame | None = None) -> DataFrame:
+        """Live files that may hold rows with ``column == value`` for each item of ``equals``.
+
+        A file is skipped only when its recorded range for the column excludes
+        the value; files without statistics are always kept.
+        """
+        files = self.live_files(version)
+        if partitions is not None:
+            files = files.join(partitions.select(*self.partition_by).distinct(),
+                               self.partition_by, "left_semi")
+        for column, value in (equals or {}).items():
+            lo, hi = F.col("min_values")[column], F.col("max_values")[column]
+            files = files.where(lo.isNull() | hi.isNull()
+                                | ((lo <= F.lit(value)) & (F.lit(value) <= hi)))
+        return files
+
+    def lookup(self, column: str, value: str, version: int | None = None) -> DataFrame:
+        """Rows with ``column == value``, reading only files whose range holds it."""
+        v = self._resolve(version)
+        paths = sorted(urllib.parse.unquote(r["path"]) for r in
+                       self.files_for(v, {column: value}).select("path").collect())
+        return self._read_folders(paths, self.schema_at(v)).where(F.col(column) == value)
 
     def count_rows(self, version: int | None = None,
                    partition_filter: Column | None = None) -> DataFrame:

@@ -172,3 +172,19 @@ def test_counts_from_the_log_equal_data_counts(spark, tmp_root):
     us = (F.col("country") == "US") & (F.col("order_date") == F.lit(D1))
     assert t.count_rows(partition_filter=us).first()[0] == t.read().where(us).count() == 1
     assert t.count_rows(0).first()[0] == len(ROWS)
+
+
+def test_lookup_skips_files_by_recorded_ranges(spark, tmp_root):
+    rows = [(f"o{i}", f"c{i:04d}", "US", float(i), "PAID", D1) for i in range(400)]
+    t = _table(spark, tmp_root, rows)
+    assert t.files_for(equals={"customer_id": "c0123"}).count() == 1   # no statistics yet
+    t.zorder(["customer_id"], target_file_bytes=2000)
+    total = t.live_files().count()
+    candidates = t.files_for(equals={"customer_id": "c0123"}).count()
+    assert total > 1 and candidates == 1
+    got = t.lookup("customer_id", "c0123").collect()
+    assert [r["order_id"] for r in got] == ["o123"]
+    assert t.lookup("customer_id", "nobody").count() == 0
+    t.restore(0)
+    t.restore(1)
+    assert t.files_for(equals={"customer_id": "c0123"}).count() == 1
