@@ -13,10 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlake.functions.money import MONEY_DECIMAL
 from orderlake.operators import quality, reports, table_log
+from orderlake.functions.rules import no_null_base
 from orderlake.operators.transforms import with_order_date
 from orderlake.plans.lifecycle import VERSION0_COLUMNS
 from orderlake.plans.versioned_table import TableError, VersionedTable
@@ -28,7 +27,7 @@ from orderlake.sources.generate import (
 from orderlake.sources.orders import (
     BASE_NAMES, PAYMENT_NAMES, ingest_orders as _ingest, loadable_orders, quarantined_orders,
 )
-from orderlake.sources.storage import count_files, register_table, write_partitioned
+from orderlake.sources.storage import register_table, write_partitioned
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +185,6 @@ def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _with_arrival(df: DataFrame, extended: bool) -> DataFrame:
     """Loadable rows (typed, with order_date) keeping their ``ingested_at``."""
-    from orderlake.functions.rules import no_null_base
     cols = BASE_NAMES + (PAYMENT_NAMES if extended else [])
     return with_order_date(df.where(no_null_base()).select(*cols, "ingested_at"))
 
