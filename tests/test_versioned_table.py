@@ -188,3 +188,34 @@ def test_lookup_skips_files_by_recorded_ranges(spark, tmp_root):
     t.restore(0)
     t.restore(1)
     assert t.files_for(equals={"customer_id": "c0123"}).count() == 1
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_change_sequences_match_the_model(spark, tmp_root, seed):
+    import random
+    rnd = random.Random(seed)
+    t = _table(spark, f"{tmp_root}/s{seed}")
+    model = [list(ROWS)]
+    for step in range(5):
+        kind = rnd.choice(["update", "delete", "append", "restore"])
+        current = model[-1]
+        if kind == "update":
+            limit = rnd.choice([10.0, 100.0, 500.0])
+            t.update(F.col("amount") > limit, {"status": F.lit(f"S{step}")})
+            model.append([r[:4] + ((f"S{step}",) if r[3] > limit else (r[4],)) + r[5:]
+                          for r in current])
+        elif kind == "delete":
+            country = rnd.choice(["US", " DE ", "IN", "XX"])
+            t.delete(F.col("country") == country)
+            model.append([r for r in current if r[2] != country])
+        elif kind == "append":
+            row = (f"a{step}", "c9", rnd.choice(["US", "FR"]), float(step), "PAID",
+                   rnd.choice([D1, D3]))
+            t.append(spark.createDataFrame([row], DDL))
+            model.append(current + [row])
+        else:
+            target = rnd.randrange(len(model))
+            t.restore(target)
+            model.append(list(model[target]))
+    for v, rows in enumerate(model):
+        assert _rows(t.read(v)) == normalized(rows), (seed, v)
