@@ -219,7 +219,7 @@ def watermarked_daily_counts(stream: DataFrame, delay: str = "2 days") -> DataFr
             .withWatermark("order_timestamp", delay)
             .groupBy(F.window("order_timestamp", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.to_date(F.col("day.start")).alias("order_date"), "orders"))
+            .select(utc_date(F.col("day.start")).alias("order_date"), "orders"))
 
 
 def run_watermarked_counts(spark: SparkSession, stream: DataFrame, root: str,
