@@ -45,7 +45,7 @@ from pyspark.sql import types as T
 from orderlake.functions.dates import utc_date
 from orderlake.operators import table_log
 from orderlake.operators.transforms import latest_per_key
-from orderlake.session import listing_parallelism
+from orderlake.session import listing_parallelism, spread_small_writes
 
 def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
     """Schema of the file entries of a table with the given partition columns."""
@@ -732,7 +732,8 @@ class VersionedTable:
         the file, which lets lookups skip files without opening them.
         """
         out = f"{self.data_root}/commit={commit}"
-        rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(out)
+        with spread_small_writes(self.spark):
+            rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(out)
         self._own_commits.add(commit)
         stats = [c for c in stats_columns
                  if isinstance(rows.schema[c].dataType, T.StringType)]

@@ -21,9 +21,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Let adaptive execution keep small shuffles spread over the cores, so a
-    # partitioned write of a few MB is not funnelled into one writer task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -78,6 +75,21 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 @contextlib.contextmanager
+def scoped_conf(spark: SparkSession, settings: dict[str, str]):
+    """Applies runtime SQL settings for the duration of a block, then restores them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def listing_parallelism(spark: SparkSession):
     """Lists many folders with at most one task per core.
 
@@ -87,12 +99,15 @@ def listing_parallelism(spark: SparkSession):
     parallelism keeps the listing parallel without a task per folder.
     """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    return scoped_conf(spark, {key: str(max(1, spark.sparkContext.defaultParallelism))})
+
+
+def spread_small_writes(spark: SparkSession):
+    """Keeps a small partitioned write spread over the cores.
+
+    Adaptive execution merges shuffle partitions smaller than 1 MB by default,
+    which sends a few MB of rows for thousands of day partitions to a single
+    writer task.  Large writes are unaffected: their partitions are far above
+    this floor and are sized by the advisory partition size.
+    """
+    return scoped_conf(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"})

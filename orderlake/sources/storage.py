@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from orderlake.session import listing_parallelism
+from orderlake.session import listing_parallelism, spread_small_writes
 
 
 def write_partitioned(df: DataFrame, path: str,
                       by: Sequence[str] = ("country", "order_date")) -> str:
     """Creates a new partitioned Parquet table at ``path`` (which must not exist)."""
-    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    with spread_small_writes(df.sparkSession):
+        df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
 
