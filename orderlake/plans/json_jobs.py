@@ -37,14 +37,20 @@ JSON_COLUMNS = ["drop_id", "order_id", "order_timestamp", "customer_id", "countr
 
 
 def json_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parses every drop, quarantines unreadable files, stores the orders partitioned."""
+    """Parses every drop, quarantines unreadable files, stores the orders partitioned.
+
+    The typed rows are staged once in the job's folder, so the bodies are not
+    parsed again for each place the rows go.
+    """
     drops = read_table(spark, base_dir, "order_drops")
     root = scratch_dir(spark, "json_order_ingest")
-    parsed = json_drops.parse_drops(drops)
-    (parsed.where(F.col("outcome").isin("null_body", "invalid_json", "not_array"))
-     .select("drop_id", "file_name", "received_at", F.col("outcome").alias("reason"))
+    (json_drops.quarantine_report(drops)
+     .where(F.col("outcome").isin("null_body", "invalid_json", "not_array"))
+     .select("drop_id", "file_name", F.col("outcome").alias("reason"))
      .write.mode("errorifexists").parquet(f"{root}/quarantine"))
     rows = with_order_date(json_drops.order_rows(drops)).select(*JSON_COLUMNS)
+    rows.write.mode("errorifexists").parquet(f"{root}/_parsed")
+    rows = spark.read.schema(rows.schema).parquet(f"{root}/_parsed")
     # Rows without a country or a readable time have no partition; they are
     # kept beside the table instead of being dropped.
     placed = F.col("country").isNotNull() & (F.col("country") != "") & F.col("order_date").isNotNull()
