@@ -473,9 +473,10 @@ class VersionedTable:
             return self._commit(version, commit, latest, operation, params,
                                 self.schema_at(latest), None,
                                 updated=0, deleted=0, timestamp=timestamp)
-        # The snapshot is already listed; the semi join on the partition keys
-        # prunes it to the touched partitions at run time (dynamic pruning).
-        source = current.join(touched, self.partition_by, "left_semi")
+        # Read only the touched partitions' folders: a semi join against the
+        # full snapshot would scan every partition (dynamic pruning does not
+        # fire for an unfiltered key table), which at scale is the whole table.
+        source = self.read(latest, partitions=touched)
         obs = None
         if operation == "UPDATE":
             # Count changed rows on the way out, from a marker set on the way in.

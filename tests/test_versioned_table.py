@@ -219,3 +219,12 @@ def test_random_change_sequences_match_the_model(spark, tmp_root, seed):
             model.append(list(model[target]))
     for v, rows in enumerate(model):
         assert _rows(t.read(v)) == normalized(rows), (seed, v)
+
+
+def test_rewrite_reads_only_touched_partitions(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    touched = spark.createDataFrame([(" DE ", D2)], "country string, order_date date")
+    df = t.read(partitions=touched)
+    files = {r[0] for r in df.select(F.input_file_name()).collect()}
+    assert len(files) == 1 and all("order_date=2024-03-02" in f for f in files)
+    assert _rows(df) == normalized([r for r in ROWS if r[2] == " DE "])
