@@ -94,10 +94,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _delete_file(spark: SparkSession, path: str) -> bool:
+def _delete_path(spark: SparkSession, path: str, recursive: bool = False) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, recursive)
 
 
 def _aware(ts) -> dt.datetime:
@@ -709,20 +709,40 @@ class VersionedTable:
                            F.col("superseded_at").alias("removed_at"), "size_bytes", "commit"))
         if dry_run:
             return expired.drop("commit")
+
+        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+        expired = expired.withColumn("folder", folder)
+        # Files of a job's partition folder share one lifetime, so a folder
+        # whose files are all expired goes in one call instead of one per file.
+        whole = (iv.select("path").distinct().withColumn("folder", folder)
+                 .groupBy("folder").agg(F.count(F.lit(1)).alias("files"))
+                 .join(expired.groupBy("folder").agg(F.count(F.lit(1)).alias("gone")), "folder")
+                 .where(F.col("files") == F.col("gone")).select("folder"))
+        whole_folders = {r["folder"] for r in whole.collect()}
         listed = expired.collect()
-        deleted = []
+        deleted: set[str] = set()
+        removed_folders: set[str] = set()
         for r in listed:
-            if r["commit"] in self._own_commits:
-                uri = urllib.parse.unquote(r["path"])
-                if _delete_file(self.spark, uri):
-                    deleted.append(r["path"])
-        if listed:
-            retained = max(int(r["removed_version"]) for r in listed)
-            version, commit, latest = self._new_commit()
-            self._commit(version, commit, latest, "VACUUM",
-                         {"retentionHours": str(retain_hours), "dryRun": "false"},
-                         self.schema_at(latest), None, timestamp=now, retained_from=retained)
-        return expired.drop("commit").withColumn("deleted", F.col("path").isin(deleted))
+            if r["commit"] not in self._own_commits:
+                continue
+            if r["folder"] in whole_folders:
+                if r["folder"] not in removed_folders:
+                    _delete_path(self.spark, urllib.parse.unquote(r["folder"]), recursive=True)
+                    removed_folders.add(r["folder"])
+                deleted.add(r["path"])
+            elif _delete_path(self.spark, urllib.parse.unquote(r["path"])):
+                deleted.add(r["path"])
+        gone = [r for r in listed if r["path"] in deleted]
+        version, commit, latest = self._new_commit()
+        retained = max([int(r["removed_version"]) for r in gone], default=None)
+        self._commit(version, commit, latest, "VACUUM",
+                     {"retentionHours": str(retain_hours), "dryRun": "false"},
+                     self.schema_at(latest), None, timestamp=now, retained_from=retained)
+        report = [(r["path"], r["removed_version"], r["removed_at"], r["size_bytes"],
+                   r["path"] in deleted) for r in listed]
+        return self.spark.createDataFrame(
+            report, "path string, removed_version long, removed_at timestamp, "
+                    "size_bytes long, deleted boolean")
 
     def _write_shaped(self, rows: DataFrame, commit: str,
                       stats_columns: Sequence[str] = ()) -> DataFrame:

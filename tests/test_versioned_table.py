@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,7 +140,10 @@ def test_retention_deletes_only_superseded_files(spark, tmp_root):
     dry = t.expire(retain_hours=1, now=T0 + dt.timedelta(hours=3))
     listed = dry.collect()
     assert listed and all(r["removed_version"] == 1 for r in listed)
-    t.expire(retain_hours=1, now=T0 + dt.timedelta(hours=3), dry_run=False)
+    report = t.expire(retain_hours=1, now=T0 + dt.timedelta(hours=3), dry_run=False).collect()
+    assert report and all(r["deleted"] for r in report)
+    for r in report:
+        assert not os.path.exists(urllib.parse.unquote(r["path"]).replace("file:", "", 1))
     assert _rows(t.read()) == normalized([r for r in ROWS if r[2] != "IN"])
     with pytest.raises(TableError, match="expired"):
         t.read(0)
