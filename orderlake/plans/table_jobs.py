@@ -343,3 +343,24 @@ FROM range(100) t(i)
 SMALL_FILE_COMPACTION_SQL = """
 SELECT 100 AS orders, 100 AS partitions, 100 AS files_before, 100 AS files_after
 """
+
+
+CLUSTERED_CUSTOMER_LOOKUP_SQL = """
+SELECT order_id, order_timestamp, country, amount, status
+FROM order_feed
+WHERE customer_id = 'CUST99999999'
+  AND order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL
+  AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL AND status IS NOT NULL
+"""
+
+
+def clustered_customer_lookup(spark: SparkSession, base_dir: str,
+                              customer: str = "CUST99999999") -> DataFrame:
+    """One customer's stored orders, read from the table clustered by customer_id.
+
+    The lookup reads only files whose recorded customer range holds the key.
+    """
+    table = _base_table(spark, base_dir, "clustered_customer_lookup")
+    table.zorder(["customer_id"])
+    return (table.lookup("customer_id", customer)
+            .select("order_id", "order_timestamp", "country", "amount", "status"))

@@ -69,3 +69,10 @@ def test_strict_append_is_refused_and_leaves_version_zero(spark, small_dir):
     assert "payment_method" not in stored.columns
     loadable = read_table(spark, small_dir, "order_feed").where(no_null_base()).count()
     assert stored.count() == loadable
+
+
+def test_clustered_lookup_matches_reference_sql(spark, small_dir):
+    from tests.conftest import duck_views, normalized
+    got = table_jobs.clustered_customer_lookup(spark, small_dir).collect()
+    expected = duck_views(small_dir).execute(table_jobs.CLUSTERED_CUSTOMER_LOOKUP_SQL).fetchall()
+    assert got and normalized(got) == normalized(expected)
