@@ -11,13 +11,14 @@ those tokens, as the tokenizers library has it for the same file.
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from orderlake.llm.common import SPLIT_PATTERN, per_document, read_bytes, text_function
 
@@ -123,10 +124,14 @@ def _coder(vocabulary: bytes, leaf: int):
     return lambda texts: [code(text) for text in texts]
 
 
-def encode_decode(docs: DataFrame, vocabulary: str, leaf: int = LEAF) -> DataFrame:
-    """``doc_id``, the text's token ``ids`` and the text ``decoded`` from them.
+def coding(vocabulary: str, leaf: int = LEAF) -> Callable[[Column], Column]:
+    """A column function from a text to its token ``ids`` and the text ``decoded`` from them.
 
     ``vocabulary`` is the path of a byte-level BPE file of the tokenizers library.
     """
-    return per_document(docs, text_function(_coder, "ids array<int>, decoded string",
-                                            read_bytes(vocabulary), leaf))
+    return text_function(_coder, "ids array<int>, decoded string", read_bytes(vocabulary), leaf)
+
+
+def encode_decode(docs: DataFrame, vocabulary: str, leaf: int = LEAF) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every document."""
+    return per_document(docs, coding(vocabulary, leaf))

@@ -17,11 +17,12 @@ and documents without words are never found.
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import per_document, text_function
@@ -160,27 +161,31 @@ def _searcher(index: Index, least_score: float, least_overlap: float):
     return lambda texts: [search(text) for text in texts]
 
 
-def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE,
-                         least_overlap: float = LEAST_OVERLAP,
-                         index_items: int = INDEX_ITEMS) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``overlap`` for each item (``item_id``, ``text``) in a document.
+def item_searches(items: DataFrame, least_score: float = LEAST_SCORE,
+                  least_overlap: float = LEAST_OVERLAP,
+                  index_items: int = INDEX_ITEMS) -> list[Callable[[Column], Column]]:
+    """Column functions from a text to the items (``item_id``, ``overlap``) in it.
 
     The items are a stated query set: they come to the driver ``index_items`` at a
-    time, however many there are, and each part is searched in all documents.
+    time, however many there are, and each part gives one function.
     """
     item_type = items.schema["item_id"].dataType.simpleString()
     items = items.select("item_id", "text")
     parts = max(1, -(-items.count() // index_items))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = []
-    for k in range(parts):
-        index = build_index([tuple(row) for row in items.filter(part == k).orderBy("item_id", "text").collect()])
-        if index:
-            returns = f"items array<struct<item_id:{item_type},overlap:double>>"
-            found.append(per_document(docs, text_function(_searcher, returns, index, least_score,
-                                                          least_overlap)))
-    if not found:
-        return docs.select("doc_id", F.lit(None).cast(item_type).alias("item_id"),
-                           F.lit(0.0).alias("overlap")).limit(0)
-    return (reduce(DataFrame.unionByName, found)
+    indexes = [build_index([tuple(row) for row in
+                            items.filter(part == k).orderBy("item_id", "text").collect()])
+               for k in range(parts)]
+    returns = f"items array<struct<item_id:{item_type},overlap:double>>"
+    return [text_function(_searcher, returns, index, least_score, least_overlap)
+            for index in indexes if index]
+
+
+def find_benchmark_items(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``overlap`` for each item (``item_id``, ``text``) in a document."""
+    searches = item_searches(items, **settings)
+    if not searches:
+        return docs.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
+                           F.lit(0.0).alias("overlap")).filter("false")
+    return (reduce(DataFrame.unionByName, [per_document(docs, search) for search in searches])
             .select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.*"))

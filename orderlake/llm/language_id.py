@@ -11,10 +11,11 @@ A text that is NULL or has no letter is ``und`` with score 0 and rejected.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import per_document, text_function
@@ -169,7 +170,11 @@ def _predictor(model: LanguageModel):
     return lambda texts: [predict(text) for text in texts]
 
 
+def prediction(model: LanguageModel) -> Callable[[Column], Column]:
+    """A column function from a text to ``lang_pred``, its ``score`` and whether it is ``accepted``."""
+    return text_function(_predictor, "lang_pred string, score double, accepted boolean", model)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the predicted ``lang_pred``, its ``score`` and whether it is ``accepted``."""
-    return per_document(docs, text_function(
-        _predictor, "lang_pred string, score double, accepted boolean", model))
+    """``doc_id`` and the prediction for every document."""
+    return per_document(docs, prediction(model))

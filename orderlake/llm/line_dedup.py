@@ -111,12 +111,13 @@ def apply_bitmaps(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int = 10,
-                        keep_first: bool = False) -> DataFrame:
+                        keep_first: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``text``, ``n_lines``, ``n_dropped`` and ``kept_text`` of every row.
 
     Drops the lines whose key is in at least ``min_documents`` documents; with
-    ``keep_first``, the first of them by document and position stays.
+    ``keep_first``, the first of them by document and position stays.  Other
+    columns of ``docs`` come along if named in ``carry``.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *carry)
     lines = staged(spark, line_rows(docs), "line-hashes")
     return apply_bitmaps(docs, bitmaps(repeated_lines(lines, min_documents, keep_first)))

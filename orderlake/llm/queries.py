@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, line_dedup,
-                           secret_scan, simhash, token_counts)
+                           secret_scan, simhash, substring_dedup, token_counts)
 from orderlake.llm.common import tokenizer_file
 from orderlake.session import read_table
 
@@ -102,3 +102,9 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _sha256(_listed(F.col("ids").cast("array<string>"))).alias("ids_sha256"),
                         _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of each document without 200-byte strings that occur more than once."""
+    found = substring_dedup.drop_repeated_strings(spark, _documents(spark, base_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

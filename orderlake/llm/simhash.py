@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import per_document, staged, text_function
+from orderlake.llm.common import staged, text_function
 from orderlake.llm.components import component_labels
 
 BITS = 64
@@ -75,8 +75,10 @@ def _fingerprinter(width: int):
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``simhash`` of every document."""
-    return per_document(docs, text_function(_fingerprinter, "simhash long", width))
+    """``doc_id``, a hash of the text as ``body``, and ``simhash`` of every document."""
+    find = text_function(_fingerprinter, "simhash long", width)
+    return (docs.select("doc_id", F.xxhash64("text").alias("body"), find("text").alias("found"))
+            .select("doc_id", "body", "found.simhash"))
 
 
 def agreement(values: DataFrame) -> tuple[int, np.ndarray]:
@@ -160,7 +162,12 @@ def near_links(values: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
         part = (values.select("simhash", F.lit(number).alias("part"), F.explode(flips).alias("flip"))
                 .select("simhash", "part", _masked(bits).bitwiseXOR(F.col("flip")).alias("key")))
         keys = part if keys is None else keys.unionByName(part)
-    crowded = keys.groupBy("part", "key").count().filter("count > 1").select("part", "key")
+    # Two fingerprints that meet by chance are told apart at once.
+    crowded = (keys.groupBy("part", "key")
+               .agg(F.count("*").alias("n"), F.min("simhash").alias("low"), F.max("simhash").alias("high"))
+               .filter((F.col("n") > 2) | (F.col("n") == 2) & (
+                   F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= distance))
+               .select("part", "key"))
     company = keys.join(crowded, ["part", "key"], "left_semi").select("simhash").distinct()
 
     flips = F.array(*[F.lit(flip).cast("long") for flip in _ball(list(range(BITS)), distance // 2)])
@@ -174,12 +181,29 @@ def near_links(values: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS,
                     distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``simhash`` and ``component_id``, the group's smallest id."""
+    """Per row of ``docs``: ``doc_id``, ``body``, ``simhash``, ``label`` and ``component_id``.
+
+    ``label`` names the group, ``component_id`` is the smallest id in it, and
+    ``body`` is a hash of the text, which tells rows with the same id apart.
+    """
     rows = staged(spark, fingerprints(docs, width), "fingerprints")
     values = staged(spark, rows.groupBy("simhash").agg(F.min("doc_id").alias("least_id")), "fingerprints")
     labels = component_labels(spark, near_links(values.select("simhash"), distance))
     groups = (values.join(labels.withColumnRenamed("node", "simhash"), "simhash", "left")
               .select("simhash", "least_id", F.coalesce("label", "simhash").alias("label")))
     least = groups.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    groups = staged(spark, groups.join(least, "label").select("simhash", "component_id"), "groups")
-    return rows.join(groups, "simhash").select("doc_id", "simhash", "component_id")
+    groups = staged(spark, groups.join(least, "label").select("simhash", "label", "component_id"), "groups")
+    return rows.join(groups, "simhash").select("doc_id", "body", "simhash", "label", "component_id")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS,
+                      distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs`` without near copies: the smallest id of each group stays.
+
+    Of rows with that id one text stays; rows equal in both are one document.
+    """
+    chosen = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "body")).alias("kept")
+    kept = (near_duplicates(spark, docs, width, distance).groupBy("label").agg(chosen)
+            .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.body").alias("kept_body")))
+    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                     & (F.xxhash64("text") == F.col("kept_body")), "left_semi")
