@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlake.session import scratch_dir
 
+#: Rows whose results a text function holds before it hands them on.
+ROWS_AT_ONCE = 1000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -29,10 +31,11 @@ def text_function(make: Callable, returns: str, *settings) -> Callable[[Column],
     @F.pandas_udf(returns)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         apply = make(*settings)
-        for texts in batches:
-            rows = apply([None if t is None or t != t else t for t in texts])
-            yield pd.DataFrame({name: pd.Series([row[i] for row in rows], dtype=object)
-                                for i, name in enumerate(names)})
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                rows = apply([None if t is None or t != t else t for t in batch[at:at + ROWS_AT_ONCE]])
+                yield pd.DataFrame({name: pd.Series([row[i] for row in rows], dtype=object)
+                                    for i, name in enumerate(names)})
 
     return run
 

@@ -50,10 +50,10 @@ def ngram_counts(text: str) -> np.ndarray:
 
 
 def _featurizer():
-    def features(text: str | None) -> tuple[list, list]:
+    def features(text: str | None) -> tuple[bytes, bytes]:
         counts = ngram_counts(text or "")
         hit = np.flatnonzero(counts)
-        return hit.astype(np.int32), counts[hit].astype(np.float32)
+        return hit.astype(np.int32).tobytes(), counts[hit].astype(np.float32).tobytes()
     return lambda texts: [features(text) for text in texts]
 
 
@@ -67,9 +67,11 @@ class LanguageModel:
     temperature: float
     least_score: float
 
+    def logits(self, counts: np.ndarray) -> np.ndarray:
+        return counts @ self.weights / counts.sum(axis=-1, keepdims=True) + self.bias
+
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        logits = (counts @ self.weights / counts.sum(axis=-1, keepdims=True) + self.bias)
-        return _softmax(logits / self.temperature)
+        return _softmax(self.logits(counts) / self.temperature)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -97,15 +99,16 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
     ``BUCKETS`` numbers each, however long the text.
     """
     sample = labelled_sample(docs, per_language)
-    features = text_function(_featurizer, "hit array<int>, n array<float>")
-    rows = sample.select("doc_id", "lang", features("text").alias("f")).select(
-        "doc_id", "lang", "f.*").toPandas().sort_values("doc_id", kind="stable")
-    rows = rows[rows["hit"].map(len) > 0]
-    languages = sorted(rows["lang"].unique())
+    features = text_function(_featurizer, "hit binary, n binary")
+    rows = [row for row in sample.select("lang", features("text").alias("f")).select("lang", "f.*").collect()
+            if row["n"]]
+    rows.sort()
+    languages = sorted({row["lang"] for row in rows})
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
-    labels = rows["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
-    hits, counts = [[np.asarray(x) for x in rows[name]] for name in ("hit", "n")]
+    labels = np.array([languages.index(row["lang"]) for row in rows])
+    hits = [np.frombuffer(row["hit"], np.int32) for row in rows]
+    counts = [np.frombuffer(row["n"], np.float32) for row in rows]
     random = np.random.default_rng(seed)
 
     def dense(chosen: np.ndarray, thin: bool) -> np.ndarray:
@@ -135,21 +138,19 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int
             output -= rate * 2 * hidden.T @ error
             bias -= rate * 0.02 * error.sum(axis=0)
             embedding -= rate * 200 * x.T @ back
-    model = LanguageModel(languages, (embedding @ output).astype(np.float64),
-                          bias.astype(np.float64), 1.0, 0.0)
+    model = LanguageModel(languages, embedding @ output, bias, 1.0, 0.0)
     return calibrate(model, dense(held, thin=True), labels[held]) if len(held) else model
 
 
 def calibrate(model: LanguageModel, x: np.ndarray, labels: np.ndarray) -> LanguageModel:
     """Sets the temperature of least log loss and the score below which to reject."""
-    rows = np.arange(len(labels))
+    rows, logits = np.arange(len(labels)), model.logits(x)
 
     def loss(temperature: float) -> float:
-        model.temperature = temperature
-        return -np.log(model.probabilities(x)[rows, labels] + 1e-12).mean()
+        return -np.log(_softmax(logits / temperature)[rows, labels] + 1e-12).mean()
 
-    model.temperature = min(np.geomspace(0.2, 5, 41), key=loss)
-    p = model.probabilities(x)
+    model.temperature = float(min(np.geomspace(0.2, 5, 41), key=loss))
+    p = _softmax(logits / model.temperature)
     right = p.argmax(axis=1) == labels
     if right.any():
         model.least_score = float(np.quantile(p.max(axis=1)[right], REJECTED_SHARE)) * 0.9
