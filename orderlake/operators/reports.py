@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import micros_to_hours_half_up, utc_date
@@ -33,6 +33,21 @@ def with_utc_order_date(df: DataFrame) -> DataFrame:
     return df.withColumn("order_date", utc_date("order_timestamp"))
 
 
+def _in_days(df: DataFrame, start, end) -> Column:
+    """Whether an order is from the days ``start`` to ``end``, both included, in UTC.
+
+    Stored tables prune folders by ``order_date``; in raw orders the bounds on
+    ``order_timestamp`` reach the scan.
+    """
+    start, end = _day(start), _day(end)
+    days = F.col("order_date").between(F.lit(start), F.lit(end))
+    if "order_timestamp" not in df.columns:
+        return days
+    midnight = dt.time(tzinfo=dt.timezone.utc)
+    return (days & (F.col("order_timestamp") >= F.lit(dt.datetime.combine(start, midnight)))
+            & (F.col("order_timestamp") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), midnight))))
+
+
 def order_count(df: DataFrame) -> DataFrame:
     """``total_orders``: every row, repeats and rows with NULLs included."""
     return df.agg(F.count(F.lit(1)).alias("total_orders"))
@@ -46,7 +61,7 @@ def partition_order_count(df: DataFrame, country: str = "US",
     partition filters, so only that one folder is read.
     """
     df = with_utc_order_date(df)
-    return (df.where((F.col("country") == country) & (F.col("order_date") == F.lit(_day(day))))
+    return (df.where((F.col("country") == country) & _in_days(df, day, day))
             .agg(F.count(F.lit(1)).alias("order_count")))
 
 
@@ -149,7 +164,7 @@ def daily_revenue(df: DataFrame, start="2024-03-01", end="2024-03-31") -> DataFr
     prunes to the folders of those days.
     """
     df = with_utc_order_date(df)
-    return (df.where(F.col("order_date").between(F.lit(_day(start)), F.lit(_day(end))))
+    return (df.where(_in_days(df, start, end))
             .groupBy("order_date", "country")
             .agg(F.count(F.lit(1)).alias("orders"), *money_parts())
             .select("order_date", "country", "orders", *finish_money(total="revenue", mean=None))
@@ -224,7 +239,7 @@ def top_orders(df: DataFrame, country: str = "US", day="2024-03-15", k: int = 10
     """The ``k`` largest orders of one (country, day) partition."""
     df = with_utc_order_date(df)
     return (df.where((F.col("country") == country)
-                     & (F.col("order_date") == F.lit(_day(day)))
+                     & _in_days(df, day, day)
                      & F.col("amount").isNotNull())
             .orderBy(F.desc("amount"), F.asc_nulls_last("order_id"))
             .limit(k)

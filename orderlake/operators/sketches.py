@@ -19,7 +19,12 @@ DEFAULT_LG_K = 14
 
 
 def _estimate(column: str, lg_k: int):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(_sketched(column), lg_k)).cast("double")
+
+
+def _sketched(column: str):
+    """The value with a prefix, as sketches skip empty strings."""
+    return F.concat(F.lit("="), F.col(column))
 
 
 def approx_distinct_customers(df: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -41,4 +46,4 @@ def customer_sketches(df: DataFrame, by: list[str], lg_k: int = DEFAULT_LG_K) ->
     Lets a dashboard keep one sketch per day and combine any range of days
     without rescanning the orders.
     """
-    return df.groupBy(*by).agg(F.hll_sketch_agg(F.col("customer_id"), lg_k).alias("customers_sketch"))
+    return df.groupBy(*by).agg(F.hll_sketch_agg(_sketched("customer_id"), lg_k).alias("customers_sketch"))

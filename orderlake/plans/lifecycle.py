@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import MONEY_DECIMAL
 from orderlake.plans.versioned_table import VersionedTable
-from orderlake.session import read_table, scratch_dir
+from orderlake.session import is_complete, read_table, scratch_dir
 from orderlake.sources.orders import (
     BASE_NAMES, PAYMENT_NAMES, loadable_orders, quarantined_orders,
 )
@@ -70,15 +70,17 @@ def run_order_lifecycle(spark: SparkSession, feed: DataFrame, batch: DataFrame,
     """Runs (or resumes) the lifecycle under ``root``; returns the table.
 
     ``through`` stops after that version.  Quarantined rows of both inputs
-    are written once to ``<root>/<name>_quarantine``.
+    are written once to ``<root>/<name>_quarantine``, also when an earlier run
+    stopped before, during or after that write.
     """
     table = VersionedTable(spark, f"{root}/{name}", name=name)
     latest = table.latest_version()
-    if latest is None:
+    quarantine = f"{root}/{name}_quarantine"
+    if latest is None and not is_complete(spark, quarantine):
         (quarantined_orders(feed).withColumn("source", F.lit("feed"))
          .unionByName(quarantined_orders(batch).withColumn("source", F.lit("batch")),
                       allowMissingColumns=True)
-         .write.mode("errorifexists").parquet(f"{root}/{name}_quarantine"))
+         .write.mode("append").parquet(quarantine))
     done = -1 if latest is None else latest
     for version, (_, step) in enumerate(lifecycle_steps(feed, batch)):
         if through is not None and version > through:

@@ -40,7 +40,7 @@ def _base_table(spark: SparkSession, base_dir: str, purpose: str) -> VersionedTa
     table = VersionedTable(spark, f"{root}/orders", name="orders")
     feed = _feed(spark, base_dir)
     quarantined_orders(feed).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    table.write(loadable_orders(feed))
+    table.write(loadable_orders(feed), required=BASE_NAMES)
     return table
 
 
@@ -231,9 +231,11 @@ def analysis_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     timings = []
     for name, report in jobs:
+        # A count would let the optimizer drop the report's sums and sort.
         start = time.perf_counter()
-        rows = report.count()
-        timings.append((name, int(rows), round(time.perf_counter() - start, 3)))
+        report.write.format("noop").mode("overwrite").save()
+        seconds = time.perf_counter() - start
+        timings.append((name, report.count(), round(seconds, 3)))
     return spark.createDataFrame(timings, "report string, rows long, seconds double")
 
 

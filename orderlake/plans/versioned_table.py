@@ -36,6 +36,7 @@ import math
 import urllib.parse
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -404,19 +405,22 @@ class VersionedTable:
         row = self.live_files(version).agg(F.sum("num_records").alias("n")).first()
         return int(row["n"] or 0)
 
-    def _schema_with(self, df: DataFrame) -> T.StructType:
-        """Stored schema of ``df``: its columns in order, all nullable."""
-        return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    def _schema_with(self, df: DataFrame, required: Sequence[str] = ()) -> T.StructType:
+        """Stored schema of ``df``: its columns in order, nullable unless required."""
+        return T.StructType([T.StructField(f.name, f.dataType, f.name not in required)
+                             for f in df.schema.fields])
 
     # ------------------------------------------------------------ operations
-    def write(self, df: DataFrame, timestamp: dt.datetime | None = None) -> int:
+    def write(self, df: DataFrame, timestamp: dt.datetime | None = None,
+              required: Sequence[str] = ()) -> int:
         """Creates the table, or wholly replaces its content, as a new version.
 
         Earlier versions stay readable; partitions the new content lacks are
-        emptied in the new version.
+        emptied in the new version.  A strict append refuses NULL in the
+        ``required`` columns.
         """
         version, commit, latest = self._new_commit()
-        schema = self._schema_with(df)
+        schema = self._schema_with(df, required)
         written = self._write_rows(df.select(*[f.name for f in schema.fields]), commit)
         touched = None if latest is None else self.live_files(latest).select(*self.partition_by)
         entries = self._replace_entries(written, touched)
@@ -444,8 +448,11 @@ class VersionedTable:
             schema = current
         cols = [F.col(f.name).cast(f.dataType) if f.name in df.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        rows = df.select(*cols)
+        if not merge_schema:
+            rows = rows.where(refuse_null([f.name for f in schema.fields if not f.nullable]))
         version, commit, latest = self._new_commit()
-        written = self._write_rows(df.select(*cols), commit)
+        written = self._write_rows(rows, commit)
         entries = written.withColumn("action", F.lit("append"))
         params = {"mode": "Append", "partitionBy": json.dumps(self.partition_by,
                                                               separators=(",", ":"))}
@@ -686,10 +693,11 @@ class VersionedTable:
         """Retention: files superseded longer than ``retain_hours`` ago and not live.
 
         Age is measured from when a file stopped being live, not from when it
-        was written.  A dry run only lists.  A real run deletes the listed
-        files that this table object wrote itself, then commits a VACUUM
-        version recording the oldest version that stays fully readable; reads
-        below it fail instead of returning partial data.
+        was written.  A dry run only lists.  A real run is for the listed
+        files that this table object wrote itself.  It first commits a VACUUM
+        version recording the oldest version that stays fully readable, so
+        reads below it fail instead of returning partial data, and then
+        deletes; a stop in between leaves files, never a partial read.
         """
         now = now or dt.datetime.now(dt.timezone.utc)
         if now.tzinfo is None:
@@ -720,11 +728,15 @@ class VersionedTable:
                  .where(F.col("files") == F.col("gone")).select("folder"))
         whole_folders = {r["folder"] for r in whole.collect()}
         listed = expired.collect()
+        own = [r for r in listed if r["commit"] in self._own_commits]
+        version, commit, latest = self._new_commit()
+        retained = max([int(r["removed_version"]) for r in own], default=None)
+        self._commit(version, commit, latest, "VACUUM",
+                     {"retentionHours": str(retain_hours), "dryRun": "false"},
+                     self.schema_at(latest), None, timestamp=now, retained_from=retained)
         deleted: set[str] = set()
         removed_folders: set[str] = set()
-        for r in listed:
-            if r["commit"] not in self._own_commits:
-                continue
+        for r in own:
             if r["folder"] in whole_folders:
                 if r["folder"] not in removed_folders:
                     _delete_path(self.spark, urllib.parse.unquote(r["folder"]), recursive=True)
@@ -732,12 +744,6 @@ class VersionedTable:
                 deleted.add(r["path"])
             elif _delete_path(self.spark, urllib.parse.unquote(r["path"])):
                 deleted.add(r["path"])
-        gone = [r for r in listed if r["path"] in deleted]
-        version, commit, latest = self._new_commit()
-        retained = max([int(r["removed_version"]) for r in gone], default=None)
-        self._commit(version, commit, latest, "VACUUM",
-                     {"retentionHours": str(retain_hours), "dryRun": "false"},
-                     self.schema_at(latest), None, timestamp=now, retained_from=retained)
         report = [(r["path"], r["removed_version"], r["removed_at"], r["size_bytes"],
                    r["path"] in deleted) for r in listed]
         return self.spark.createDataFrame(
@@ -850,8 +856,15 @@ class VersionedTable:
         return view
 
 
+def refuse_null(columns: Sequence[str]) -> Column:
+    """True for every row; a NULL in one of the columns ends the job and names the column."""
+    checks = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL value in required column {c}"))
+                     .cast("boolean")).otherwise(F.lit(True)) for c in columns]
+    return reduce(Column.__and__, checks, F.lit(True))
+
+
 def check_append_schema(current: T.StructType, incoming: T.StructType) -> None:
-    """Refuses unknown columns and changed types (no schema evolution)."""
+    """Refuses unknown and missing columns and changed types (no schema evolution)."""
     known = {f.name: f.dataType for f in current.fields}
     for f in incoming.fields:
         if f.name not in known:
@@ -861,6 +874,9 @@ def check_append_schema(current: T.StructType, incoming: T.StructType) -> None:
             raise TableError(f"cannot append: column {f.name!r} is "
                              f"{f.dataType.simpleString()}, table has "
                              f"{known[f.name].simpleString()}")
+    missing = [name for name in known if name not in incoming.fieldNames()]
+    if missing:
+        raise TableError(f"cannot append: missing column {missing[0]!r}")
 
 
 def merge_schemas(current: T.StructType, incoming: T.StructType,

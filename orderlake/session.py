@@ -9,7 +9,6 @@ a private temporary folder, which is what tests and notebooks on one machine use
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import uuid
 
@@ -48,12 +47,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints.
 
-    Uses ``spark.checkpoint.dir`` from the session.  When it is unset and the
+    Uses ``spark.checkpoint.dir`` from the session, or else the checkpoint
+    folder set on its context.  When there is neither and the
     session runs in local mode, a private temporary folder is made and set as
     the checkpoint folder; on a cluster an unset value is an error, because a
     machine-local folder would not be visible to the executors.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -68,10 +69,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    path = f"{shared_dir(spark)}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/orderlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has finished."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
 
 
 @contextlib.contextmanager

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,12 @@ def order_stream(spark: SparkSession, folder: str, file_pattern: str | None = No
 
 
 def feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw order feed read as a stream of landed files."""
-    return order_stream(spark, base_dir, file_pattern="order_feed.parquet")
+    """The raw order feed read as a stream, landed as one file or as a folder of part files.
+
+    The pattern matches just that name; a stream takes a pattern for either
+    form, but a plain path only for a folder.
+    """
+    return order_stream(spark, f"{base_dir.rstrip('/')}/order_feed.parque[t]")
 
 
 def drain(writer, checkpoint: str) -> None:
@@ -154,9 +158,15 @@ def stream_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_quality_counts(spark, feed_stream(spark, base_dir), root)
 
 
-def run_order_ingest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Appends loadable rows to a table partitioned by country and day; quarantines the rest."""
-    loadable = with_order_date(stream.where(no_null_base()).select(*BASE_NAMES))
+def run_order_ingest(spark: SparkSession, stream: DataFrame, root: str,
+                     writers: int = 2) -> DataFrame:
+    """Appends loadable rows to a table partitioned by country and day; quarantines the rest.
+
+    Rows are dealt by partition first, so that a micro-batch adds at most
+    ``writers`` files to each.
+    """
+    loadable = (with_order_date(stream.where(no_null_base()).select(*BASE_NAMES))
+                .repartition("country", "order_date", F.pmod(F.xxhash64("order_id"), F.lit(writers))))
     drain(loadable.writeStream.format("parquet").partitionBy("country", "order_date")
           .option("path", f"{root}/orders"), f"{root}/orders_checkpoint")
     drain(stream.where(~no_null_base()).writeStream.format("parquet")
@@ -211,11 +221,17 @@ def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_latest_status(spark, feed_stream(spark, base_dir), root)
 
 
+def dated_ahead() -> Column:
+    """Whether an order's time lies over a day after its arrival, which no clock skew explains."""
+    return F.col("order_timestamp") > F.col("ingested_at") + F.expr("INTERVAL 1 DAY")
+
+
 def watermarked_daily_counts(stream: DataFrame, delay: str = "2 days") -> DataFrame:
     """Orders per UTC day with an event-time watermark: rows later than ``delay``
     behind the newest order time seen are dropped, and a day is emitted once
-    the watermark passes its end."""
-    return (stream.where(F.col("order_timestamp").isNotNull())
+    the watermark passes its end.  Rows dated ahead of their arrival are left
+    out, as one of them would make all later rows late."""
+    return (stream.where(F.col("order_timestamp").isNotNull() & ~dated_ahead())
             .withWatermark("order_timestamp", delay)
             .groupBy(F.window("order_timestamp", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("orders"))
@@ -224,6 +240,9 @@ def watermarked_daily_counts(stream: DataFrame, delay: str = "2 days") -> DataFr
 
 def run_watermarked_counts(spark: SparkSession, stream: DataFrame, root: str,
                            delay: str = "2 days") -> DataFrame:
+    """The daily counts; rows dated ahead of their arrival are kept in ``<root>/dated_ahead``."""
+    drain(stream.where(dated_ahead()).writeStream.format("parquet")
+          .option("path", f"{root}/dated_ahead"), f"{root}/dated_ahead_checkpoint")
     drain(watermarked_daily_counts(stream, delay).writeStream.outputMode("append")
           .format("parquet").option("path", f"{root}/daily_counts"), f"{root}/checkpoint")
     return spark.read.schema("order_date date, orders long").parquet(f"{root}/daily_counts")
