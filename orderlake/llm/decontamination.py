@@ -33,6 +33,8 @@ LEAST_SCORE = 0.6
 #: Items that one index holds; more are searched in several indexes, one after another.
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 16
+#: Scores of passages for items that are held in memory at a time.
+SCORES_AT_ONCE = 1_000_000
 K1, B = 1.2, 0.75
 
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
@@ -70,14 +72,35 @@ class Item:
     width: int
 
 
+@dataclass
+class Lists:
+    """One list of (entry, weight) for each word number, end to end."""
+
+    start: np.ndarray
+    entry: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[tuple[np.ndarray, np.ndarray]]) -> "Lists":
+        entries, weights = zip(*lists)
+        return cls(np.cumsum([0, *map(len, entries)]), np.concatenate(entries), np.concatenate(weights))
+
+    def of_words(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All entries of these words: the place of the word in ``terms``, the entry, its weight."""
+        length = self.start[terms + 1] - self.start[terms]
+        place = np.repeat(np.arange(len(terms)), length)
+        at = np.arange(len(place)) + np.repeat(self.start[terms] - np.cumsum(length) + length, length)
+        return place, self.entry[at], self.weight[at]
+
+
 @dataclass
 class Index:
     """Postings by word number; a weight of 1 in sum is the item's score for its own text."""
 
     items: list[Item]
     vocabulary: dict[bytes, int]
-    postings: list[tuple[np.ndarray, np.ndarray]]
-    blocks: list[tuple[np.ndarray, np.ndarray]]
+    postings: Lists
+    blocks: Lists
     most: np.ndarray
     stride: int
 
@@ -109,21 +132,38 @@ def build_index(rows: list[tuple[object, str | None]]) -> Index | None:
         block, first = np.unique(number // BLOCK_ITEMS, return_index=True)
         postings.append((number, weight))
         blocks.append((block, np.maximum.reduceat(weight, first)))
-    return Index(items, vocabulary, postings, blocks,
+    return Index(items, vocabulary, Lists.of(postings), Lists.of(blocks),
                  np.array([weight.max() for _, weight in blocks]), max(item.width for item in items))
 
 
-def retrieve(index: Index, terms: list[int], least: float) -> np.ndarray:
-    """All items that score at least ``least`` for a passage of these distinct words."""
-    if index.most[terms].sum() < least:
-        return np.empty(0, int)
-    block, bound = (np.concatenate(x) for x in zip(*[index.blocks[t] for t in terms]))
-    reached = np.bincount(block, bound) >= least
-    if not reached.any():
-        return np.empty(0, int)
-    number, weight = (np.concatenate(x) for x in zip(*[index.postings[t] for t in terms]))
-    open_block = reached[number // BLOCK_ITEMS]
-    return np.flatnonzero(np.bincount(number[open_block], weight[open_block]) >= least)
+def retrieve(index: Index, passage: np.ndarray, terms: np.ndarray,
+             least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All (passage, item) pairs that score at least ``least``.
+
+    The passages come as pairs of passage number and word, each pair once and in
+    order.  What can't reach the score is left out in three steps: passages by the
+    largest weights of their words, blocks of items by the largest weights in the
+    block, and items by their scores.
+    """
+    reached = np.bincount(passage, index.most[terms]) >= least
+    numbers, stays = np.flatnonzero(reached), reached[passage]
+    passage, terms = (np.cumsum(reached) - 1)[passage[stays]], terms[stays]
+    n_items = len(index.items)
+    n_blocks = -(-n_items // BLOCK_ITEMS)
+    at_once = max(1, SCORES_AT_ONCE // n_items)
+    found = [np.empty((2, 0), int)]
+    for first in range(0, len(numbers), at_once):
+        part = slice(*np.searchsorted(passage, [first, first + at_once]))
+        inside, words_inside = passage[part] - first, terms[part]
+        place, block, bound = index.blocks.of_words(words_inside)
+        is_open = np.bincount(inside[place] * n_blocks + block, bound,
+                              minlength=min(at_once, len(numbers) - first) * n_blocks) >= least
+        place, item, weight = index.postings.of_words(words_inside)
+        scored = is_open[inside[place] * n_blocks + item // BLOCK_ITEMS]
+        pairs = np.flatnonzero(np.bincount(inside[place[scored]] * n_items + item[scored],
+                                           weight[scored]) >= least)
+        found.append(np.stack([numbers[first + pairs // n_items], pairs % n_items]))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def overlap(item: Item, passage: list[bytes]) -> float:
@@ -138,23 +178,22 @@ def overlap(item: Item, passage: list[bytes]) -> float:
 
 
 def _searcher(index: Index, least_score: float, least_overlap: float):
-    number, most = index.vocabulary.get, np.append(index.most, 0.0)
-    stride = index.stride
+    number, stride = index.vocabulary.get, index.stride
 
     def search(text: str | None) -> tuple[list[dict]]:
         body = words(text)
         terms = np.array([number(w, -1) for w in body], np.int64)
-        # The sum over a passage of all its words' largest weights bounds its scores.
-        sums = np.concatenate([[0.0], np.cumsum(most[terms])]) if body else np.zeros(1)
-        starts = np.arange(0, max(len(body), 1), stride)
-        bounds = sums[np.minimum(starts + 2 * stride, len(body))] - sums[starts.clip(max=len(body))]
+        known = np.flatnonzero(terms >= 0)
+        # A passage is two strides long, so each word stands in the one that starts
+        # in its own stride and in the one before.
+        later = known // stride * len(index.most) + terms[known]
+        earlier = later[known >= stride] - len(index.most)
+        passage, terms = np.divmod(np.unique(np.concatenate([later, earlier])), len(index.most))
         found: dict[int, float] = {}
-        for start in starts[bounds >= least_score].tolist():
-            present = np.unique(terms[start:start + 2 * stride])
-            for i in retrieve(index, present[present >= 0], least_score):
-                share = overlap(index.items[i], body[start:start + 2 * stride])
-                if share >= least_overlap:
-                    found[i] = max(share, found.get(i, 0.0))
+        for start, i in zip(*(x.tolist() for x in retrieve(index, passage, terms, least_score))):
+            share = overlap(index.items[i], body[start * stride:(start + 2) * stride])
+            if share >= least_overlap:
+                found[i] = max(share, found.get(i, 0.0))
         return ([{"item_id": index.items[i].item_id, "overlap": share}
                  for i, share in sorted(found.items())],)
 
