@@ -53,7 +53,7 @@ def json_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = spark.read.schema(rows.schema).parquet(f"{root}/_parsed")
     # Rows without a country or a readable time have no partition; they are
     # kept beside the table instead of being dropped.
-    placed = F.col("country").isNotNull() & (F.col("country") != "") & F.col("order_date").isNotNull()
+    placed = F.col("country").isNotNull() & F.col("order_date").isNotNull()
     rows.where(~placed).write.mode("errorifexists").parquet(f"{root}/unplaced")
     table = VersionedTable(spark, f"{root}/orders", name="json_orders")
     table.write(rows.where(placed))

@@ -44,7 +44,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.functions.dates import utc_date
-from orderlake.operators import table_log
 from orderlake.operators.transforms import latest_per_key
 from orderlake.session import listing_parallelism, spread_small_writes
 
@@ -77,6 +76,8 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+#: Small partitions that one task writes when a table is clustered.
+PARTITIONS_PER_WRITER = 256
 
 
 class _Replacement(NamedTuple):
@@ -109,11 +110,16 @@ def _aware(ts) -> dt.datetime:
 
 
 class VersionedTable:
-    """A versioned order table partitioned by ``partition_by`` under ``root``."""
+    """A versioned order table partitioned by ``partition_by`` under ``root``.
+
+    No new file gets more than ``max_file_rows`` rows, if that is above zero.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None,
-                 partition_by: Sequence[str] = ("country", "order_date")):
+                 partition_by: Sequence[str] = ("country", "order_date"),
+                 max_file_rows: int = 0):
         self.spark = spark
+        self.max_file_rows = max_file_rows
         self.root = root.rstrip("/")
         self.name = name or self.root.rsplit("/", 1)[-1]
         self.partition_by = list(partition_by)
@@ -223,7 +229,15 @@ class VersionedTable:
         with listing_parallelism(self.spark):
             df = (self.spark.read.schema(read_schema).option("basePath", self.data_root)
                   .parquet(*folders))
-        return df.select(*names)
+        return self._with_empty_text(df).select(*names)
+
+    def _with_empty_text(self, files: DataFrame) -> DataFrame:
+        """Gives empty text back to partition columns.
+
+        Spark stores it in the folder of NULL, which this table never holds.
+        """
+        return files.withColumns({p: F.coalesce(p, F.lit("")) for p in self.partition_by
+                                  if isinstance(files.schema[p].dataType, T.StringType)})
 
     def _folders(self, files: DataFrame) -> list[str]:
         """Distinct folders holding the given files; metadata, one per partition copy."""
@@ -243,6 +257,11 @@ class VersionedTable:
                                self.partition_by, "left_semi")
         return self._read_folders(self._folders(files), self.schema_at(v))
 
+    def added_rows(self, version: int) -> DataFrame:
+        """The rows in the files that a version added; for an append, exactly its batch."""
+        files = self.live_files(version).where(F.col("from_version") == version)
+        return self._read_folders(self._folders(files), self.schema_at(version))
+
     def version_at(self, ts: dt.datetime) -> int:
         """Newest version committed at or before ``ts`` (inclusive)."""
         if ts.tzinfo is None:
@@ -288,24 +307,24 @@ class VersionedTable:
                                        F.col("timestamp").alias("remove_time"))
         add = iv.select(F.xxhash64("commit").alias("commit_id"),
                         F.col("from_version").alias("version"), F.lit("add").alias("action"),
-                        "path", "country", "order_date", "num_records", "size_bytes")
+                        "path", *self.partition_by, "num_records", "size_bytes")
         rem = (iv.where(F.col("until_version").isNotNull()).join(h, "until_version")
                .select(F.col("remove_commit").alias("commit_id"),
                        F.col("until_version").alias("version"), F.lit("remove").alias("action"),
-                       "path", "country", "order_date", "num_records", "size_bytes"))
+                       "path", *self.partition_by, "num_records", "size_bytes"))
         out = add.unionByName(rem)
         return out.select(F.xxhash64("commit_id", "version", "action", "path").alias("log_id"),
                           "commit_id", F.lit(table_id).cast("long").alias("table_id"), "version",
-                          "action", "path", "country", "order_date", "num_records", "size_bytes")
+                          "action", "path", *self.partition_by, "num_records", "size_bytes")
 
     # ---------------------------------------------------------------- write
     def _check_partition_keys(self, df: DataFrame) -> DataFrame:
-        """Rejects NULL or empty partition values, which a folder name cannot keep."""
+        """Rejects NULL partition values: their folder is the one of empty text."""
         bad = F.lit(False)
         for p in self.partition_by:
-            bad = bad | F.col(p).isNull() | (F.col(p).cast("string") == "")
+            bad = bad | F.col(p).isNull()
         guard = F.when(bad, F.raise_error(F.lit(
-            f"partition columns {', '.join(self.partition_by)} must not be NULL or empty")))
+            f"partition columns {', '.join(self.partition_by)} must not be NULL")))
         return df.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
 
     def _write_rows(self, df: DataFrame, commit: str) -> DataFrame:
@@ -359,7 +378,7 @@ class VersionedTable:
         if entries is None:
             entries = self.spark.createDataFrame([], stored)
         (entries.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
-         .coalesce(1).write.mode("errorifexists").parquet(folder))
+         .write.mode("errorifexists").parquet(folder))
         if touched is not None:
             present = self.spark.read.schema(stored).parquet(folder).select(*self.partition_by)
             empty = (touched.select(*self.partition_by).distinct()
@@ -370,7 +389,7 @@ class VersionedTable:
                      .withColumn("action", F.lit("replace"))
                      .withColumn("num_records", F.lit(0).cast("long"))
                      .withColumn("size_bytes", F.lit(0).cast("long")))
-            empty.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields]).coalesce(1) \
+            empty.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields]) \
                 .write.mode("append").parquet(folder)
         before = self._rows_at(latest)
         after = self._rows_after(latest, version, commit, schema)
@@ -472,7 +491,7 @@ class VersionedTable:
         # The touched partition keys are staged once as a small table, so the
         # scan that finds them is not repeated by the read and the entries.
         staged = f"{self.root}/_staging/commit={commit}/touched"
-        touched.distinct().coalesce(1).write.mode("errorifexists").parquet(staged)
+        touched.distinct().write.mode("errorifexists").parquet(staged)
         touched = self.spark.read.schema(touched.schema).parquet(staged)
         if touched.isEmpty():
             # Nothing matches: the version is still recorded, with no file
@@ -484,16 +503,18 @@ class VersionedTable:
         # full snapshot would scan every partition (dynamic pruning does not
         # fire for an unfiltered key table), which at scale is the whole table.
         source = self.read(latest, partitions=touched)
-        obs = None
+        changed = 0
         if operation == "UPDATE":
-            # Count changed rows on the way out, from a marker set on the way in.
-            obs = Observation(f"{operation.lower()}_{commit[:8]}")
-            out = (new_rows(source.withColumn("_changed", counter))
+            # Rows are marked on the way in and counted in the stage that writes
+            # them, where a repeated task counts once.
+            obs = Observation(f"update_{commit[:8]}")
+            out = self._check_partition_keys(new_rows(source.withColumn("_changed", counter)))
+            out = (out.hint("rebalance", *self.partition_by)
                    .observe(obs, F.count_if("_changed").alias("changed")).drop("_changed"))
+            written = self._write_shaped(out, commit)
+            changed = int(obs.get.get("changed", 0) or 0)
         else:
-            out = new_rows(source)
-        written = self._write_rows(out, commit)
-        changed = int(obs.get.get("changed", 0) or 0) if obs is not None else 0
+            written = self._write_rows(new_rows(source), commit)
         return self._commit(version, commit, latest, operation, params, self.schema_at(latest),
                             self._replace_entries(written, touched), updated=changed,
                             timestamp=timestamp)
@@ -566,7 +587,9 @@ class VersionedTable:
         latest = self.latest_version()
         if latest is None:
             return self.write(incoming, timestamp)
-        current = self.read(latest)
+        # Statistics let the scan of stored keys skip what lies outside this range.
+        keys = df.agg(F.min(key).alias("least"), F.max(key).alias("most")).first()
+        current = self.read(latest).where(F.col(key).between(keys["least"], keys["most"]))
         schema = merge_schemas(self.schema_at(latest), incoming.schema)
         stored = current.select(F.col(key), F.col(order_by).alias("_stored_order"),
                                 *[F.col(p).alias(f"_stored_{p}") for p in self.partition_by])
@@ -607,6 +630,25 @@ class VersionedTable:
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
                      F.sum("num_records").alias("rows")))
 
+    def partition_changes(self) -> DataFrame:
+        """``version, <partition>, rows_before, rows_after`` for partitions a version rewrote.
+
+        From the file entries alone.  Compaction, clustering and retention
+        change no row and are left out.
+        """
+        changing = self._raw_history().where(~F.col("operation").isin("OPTIMIZE", "VACUUM"))
+        one = (self.entries().join(changing.select("version"), "version", "left_semi")
+               .groupBy("version", *self.partition_by)
+               .agg(F.sum("num_records").alias("rows"),
+                    F.max((F.col("action") == "replace").cast("int")).alias("replaced")))
+        # A partition's rows are those of its last replacement and of the appends since.
+        versions = Window.partitionBy(*self.partition_by).orderBy("version")
+        since = Window.partitionBy(*self.partition_by, "replacement").orderBy("version")
+        return (one.withColumn("replacement", F.sum("replaced").over(versions))
+                .withColumn("rows_after", F.sum("rows").over(since))
+                .withColumn("rows_before", F.lag("rows_after", 1, 0).over(versions))
+                .select("version", *self.partition_by, "rows_before", "rows_after"))
+
     def compact(self, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
                 partitions: DataFrame | None = None,
                 timestamp: dt.datetime | None = None) -> int | None:
@@ -653,7 +695,8 @@ class VersionedTable:
         """Clusters rows within each partition by ``columns`` (OPTIMIZE ZORDER BY).
 
         Rows are range-partitioned on (partition keys, clustering key) into
-        ``ceil(table bytes / target)`` tasks and sorted within each, so every
+        ``ceil(table bytes / target)`` tasks, or more for a table of many small
+        partitions, and sorted within each, so every
         output file covers a narrow, contiguous range of the key inside one
         partition.  With several columns the key is a Z-order value that
         interleaves the bits of each column's rank bucket.  No row moves
@@ -661,19 +704,21 @@ class VersionedTable:
         """
         latest = self._resolve(None)
         rows = self.read(latest)
-        if rows.isEmpty():
-            return None
+        params = {"predicate": "[]", "zOrderBy": json.dumps(list(columns), separators=(",", ":"))}
+        if not self._rows_at(latest):
+            version, commit, latest = self._new_commit()
+            return self._commit(version, commit, latest, "OPTIMIZE", params,
+                                self.schema_at(latest), None, timestamp=timestamp)
         sizes = self.live_files(latest).agg(
             F.sum("size_bytes").alias("b"), F.count_distinct(*self.partition_by).alias("p")).first()
-        # Enough ranges for the target file size, and enough to keep the cores
-        # busy, but never more than one range per partition for that purpose.
         n = max(1, math.ceil((sizes["b"] or 0) / target_file_bytes),
-                min(self.spark.sparkContext.defaultParallelism, sizes["p"] or 1))
+                math.ceil((sizes["p"] or 1) / PARTITIONS_PER_WRITER))
         cols = rows.columns
         if len(columns) == 1:
             keyed, key = rows, [F.col(columns[0])]
         else:
-            keyed, key = rows.withColumn("_z", zorder_key(rows, columns)), [F.col("_z")]
+            keyed, key = rows.withColumn(
+                "_z", zorder_key(rows, columns, self._rows_at(latest))), [F.col("_z")]
         parts = [F.col(p) for p in self.partition_by]
         # A row hash after the key lets the range split a hot key value (one
         # customer with a large share of a partition) over several tasks.
@@ -684,7 +729,6 @@ class VersionedTable:
         written = self._write_shaped(shaped, commit, stats_columns=columns)
         touched = self.live_files(latest).select(*self.partition_by)
         entries = self._replace_entries(written, touched)
-        params = {"predicate": "[]", "zOrderBy": json.dumps(list(columns), separators=(",", ":"))}
         return self._commit(version, commit, latest, "OPTIMIZE", params,
                             self.schema_at(latest), entries, timestamp=timestamp)
 
@@ -760,7 +804,8 @@ class VersionedTable:
         """
         out = f"{self.data_root}/commit={commit}"
         with spread_small_writes(self.spark):
-            rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(out)
+            (rows.write.mode("errorifexists").partitionBy(*self.partition_by)
+             .option("maxRecordsPerFile", self.max_file_rows).parquet(out))
         self._own_commits.add(commit)
         stats = [c for c in stats_columns
                  if isinstance(rows.schema[c].dataType, T.StringType)]
@@ -774,6 +819,7 @@ class VersionedTable:
                                  F.col("_metadata.file_path").alias("path"),
                                  F.col("_metadata.file_size").alias("size_bytes"))
                     .groupBy(*self.partition_by, "path", "size_bytes").agg(*aggs))
+        per_file = self._with_empty_text(per_file)
         no_stats = F.lit(None).cast("map<string,string>")
 
         def bounds(kind: str) -> Column:
@@ -825,9 +871,11 @@ class VersionedTable:
 
     def detail(self) -> DataFrame:
         """``name, location, partitionColumns, numFiles, sizeInBytes`` of the latest version."""
-        out = table_log.table_detail(self.as_file_log(), self.as_commit_log())
-        return out.select("name", F.lit(self.root).alias("location"), "partitionColumns",
-                          "numFiles", "sizeInBytes")
+        live = self.live_files().agg(F.count(F.lit(1)).alias("numFiles"),
+                                     F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("sizeInBytes"))
+        return live.select(F.lit(self.name).alias("name"), F.lit(self.root).alias("location"),
+                           F.array(*[F.lit(p) for p in self.partition_by]).alias("partitionColumns"),
+                           "numFiles", "sizeInBytes")
 
     def auto_compact(self, min_files: int = 4,
                      target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int | None:
@@ -895,19 +943,18 @@ def merge_schemas(current: T.StructType, incoming: T.StructType,
     return T.StructType(fields)
 
 
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8,
+def zorder_key(df: DataFrame, columns: Sequence[str], rows: int, bits: int = 8,
                sample_rows: int = 4096) -> Column:
     """A Z-order value interleaving the rank buckets of several columns.
 
-    Bucket bounds come from a bounded sample of each column (at most
-    ``sample_rows`` values reach the driver), not from a global sort.
+    Bucket bounds come from a sample of about ``sample_rows`` of all ``rows``,
+    spread over the whole table, not from a global sort.
     """
     buckets = []
     n = 2 ** bits
     for c in columns:
         sample = [r[0] for r in df.select(c).where(F.col(c).isNotNull())
-                  .sample(fraction=min(1.0, 0.01 + sample_rows / max(1, sample_rows * 100)))
-                  .limit(sample_rows).collect()]
+                  .sample(fraction=min(1.0, sample_rows / max(1, rows)), seed=1).collect()]
         sample.sort()
         bounds = sorted({sample[(i * len(sample)) // n] for i in range(1, n)}) if sample else []
         arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.rules import BASE_COLUMNS
+
 BOM = "\ufeff"  # byte-order mark
 
 # Fields read from each order object, with their Spark types.
@@ -25,7 +27,7 @@ ORDER_FIELDS = [
 
 
 def _strip_bom(body: Column) -> Column:
-    return F.when(body.startswith(BOM), F.substring(body, 2, 1 << 30)).otherwise(body)
+    return F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def parse_drops(drops: DataFrame) -> DataFrame:
@@ -56,23 +58,76 @@ def quarantine_report(drops: DataFrame) -> DataFrame:
 
 
 def utc_timestamp(text: Column) -> Column:
-    """ISO-8601 text to a timestamp: offsets honoured, no zone read as UTC."""
+    """ISO-8601 text to a timestamp: offsets honoured, no zone read as UTC, a date as its start."""
     t = F.trim(text)
+    t = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
     has_zone = t.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
     return F.try_to_timestamp(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
 
 
-def order_rows(drops: DataFrame) -> DataFrame:
-    """One typed order row per array element of every parsed drop, tagged with drop_id."""
+def order_rows(drops: DataFrame, carry: tuple[str, ...] = ("drop_id",)) -> DataFrame:
+    """One typed order row per object in the array of every parsed drop.
+
+    Elements that are no objects give no row.  The drop's ``carry`` columns come first.
+    """
     parsed = parse_drops(drops).where(F.col("outcome") == "parsed")
-    items = parsed.select("drop_id", F.explode(F.try_variant_get(F.col("doc"), "$",
-                                                                 "array<variant>")).alias("o"))
+    items = (parsed.select(*carry, F.explode(F.try_variant_get(F.col("doc"), "$",
+                                                               "array<variant>")).alias("o"))
+             .where(F.schema_of_variant("o").startswith("OBJECT")))
     cols = [F.try_variant_get(F.col("o"), f"$.{name}", kind).alias(name)
             for name, kind in ORDER_FIELDS]
-    rows = items.select("drop_id", *cols)
+    rows = items.select(*carry, *cols)
     return rows.withColumn("order_timestamp", utc_timestamp(F.col("order_timestamp")))
 
 
+ISO_DATE_AND_TIME = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+                     r"([Zz]|[+-]\d{2}(:?\d{2})?)?$")
+
+
+def with_refusal_reasons(drops: DataFrame) -> DataFrame:
+    """Adds ``reasons``, why a strict load refuses the file, and ``orders``, the objects in it.
+
+    ``unreadable`` stands alone: the body is no JSON array of objects.  Else
+    ``missing_field``, ``unknown_field`` and ``wrong_type`` are listed in this order;
+    a time that is no ISO 8601 date and time counts as a wrong type.
+    """
+    parsed = (drops.withColumn("_items", F.try_variant_get(
+                  F.try_parse_json(_strip_bom(F.col("body"))), "$", "array<variant>"))
+              .withColumn("_fields", F.transform("_items", lambda item: F.try_variant_get(
+                  item, "$", "map<string,variant>"))))
+    known = [name for name, _ in ORDER_FIELDS]
+
+    def kind(fields: Column, name: str) -> Column:
+        return F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
+
+    def any_order(test) -> Column:
+        return F.exists("_fields", test)
+
+    def lacks_field(fields: Column) -> Column:
+        return F.greatest(*[kind(fields, name) == "VOID" for name, _ in BASE_COLUMNS])
+
+    def has_unknown(fields: Column) -> Column:
+        return F.size(F.array_except(F.map_keys(fields), F.array(*map(F.lit, known)))) > 0
+
+    def has_wrong_type(fields: Column) -> Column:
+        time = F.try_variant_get(fields["order_timestamp"], "$", "string")
+        unreadable_time = ((kind(fields, "order_timestamp") == "STRING")
+                           & (~time.rlike(ISO_DATE_AND_TIME) | utc_timestamp(time).isNull()))
+        return F.greatest(unreadable_time, *[
+            ~kind(fields, name).rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)" if name == "amount" else "^(VOID|STRING)$")
+            for name in known])
+
+    readable = F.col("_fields").isNotNull() & ~any_order(lambda fields: fields.isNull())
+    reasons = F.array_compact(F.array(
+        F.when(any_order(lacks_field), F.lit("missing_field")),
+        F.when(any_order(has_unknown), F.lit("unknown_field")),
+        F.when(any_order(has_wrong_type), F.lit("wrong_type"))))
+    return (parsed.withColumn("reasons", F.when(readable, reasons)
+                              .otherwise(F.array(F.lit("unreadable"))))
+            .withColumn("orders", F.coalesce(F.size("_items"), F.lit(0)).cast("long"))
+            .drop("_items", "_fields"))
+
+
 JSON_ORDER_SCHEMA = ("order_id string, order_timestamp string, customer_id string, "
                      "country string, amount double, currency string, status string, "
                      "payment_method string, coupon_code string")
