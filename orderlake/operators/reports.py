@@ -271,3 +271,26 @@ def preview(df: DataFrame, n: int = 5, columns: Sequence[str] | None = None) ->
     order = [F.asc("order_id")] + ([F.asc("ingested_at")] if "ingested_at" in df.columns else [])
     out = df.where(F.col("order_id").isNotNull()).orderBy(*order).limit(n)
     return out.select(*(columns or df.columns))
+
+
+def customer_cohorts(df: DataFrame) -> DataFrame:
+    """``cohort_month, months_since, cohort_customers, active_customers, retention``.
+
+    A customer's cohort is the UTC month of their first order.  Customers shuffle
+    once, each with its set of months, however many orders they have.
+    """
+    day = utc_date("order_timestamp")
+    month = F.year(day) * 12 + F.month(day) - 1
+    customers = (df.where(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
+                 .groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+                 .withColumn("first", F.array_min("months")))
+    active = (customers.select("first", F.explode("months").alias("month"))
+              .groupBy("first", (F.col("month") - F.col("first")).cast("long").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # All customers of a cohort ordered in its first month.
+    size = F.max("active_customers").over(Window.partitionBy("first"))
+    return active.withColumn("cohort_customers", size).select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.pmod("first", F.lit(12)) + 1, F.lit(1))
+        .alias("cohort_month"),
+        "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))

@@ -419,3 +419,25 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_daily_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct customers per day."""
     return sketches.approx_daily_customers(_feed(spark, base_dir))
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', order_timestamp)) AS DATE) AS month
+  FROM (SELECT customer_id, order_timestamp FROM order_feed
+        UNION ALL SELECT customer_id, order_timestamp FROM order_batch)
+  WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS cohort_month FROM o GROUP BY customer_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM f GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, cohort_customers,
+       COUNT(*) AS active_customers, COUNT(*) / cohort_customers AS retention
+FROM o JOIN f USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY ALL
+"""
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of first order, the customers who ordered in each later month."""
+    columns = ["customer_id", "order_timestamp"]
+    return reports.customer_cohorts(_feed(spark, base_dir).select(*columns).unionByName(
+        read_order_batch(spark, base_dir).select(*columns)))

@@ -27,6 +27,8 @@ complete, so a rerun leaves the same versions and rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,21 +47,35 @@ def _created() -> F.Column:
     return F.col("status") == "CREATED"
 
 
+def status_updates() -> dict[int, tuple[F.Column, str, str]]:
+    """The updates by version: which rows, their new status, and the condition in SQL."""
+    amount = F.col("amount")
+    return {
+        1: (_created() & (amount > 500), "PAID", "(status = 'CREATED') AND (amount > 500)"),
+        2: (_created() & (amount < 20), "CANCELLED", "(status = 'CREATED') AND (amount < 20)"),
+        4: (_created() & amount.between(100, 150), "CANCELLED",
+            "(status = 'CREATED') AND (amount >= 100) AND (amount <= 150)"),
+    }
+
+
+def too_small() -> F.Column:
+    """The orders that version 5 removes."""
+    return F.col("amount") < 10
+
+
 def lifecycle_steps(feed: DataFrame, batch: DataFrame):
     """The lifecycle as (operation, action) pairs; version n is step n."""
+    def update(version: int):
+        condition, status, predicate = status_updates()[version]
+        return lambda t: t.update(condition, {"status": F.lit(status)}, predicate)
+
     return [
         ("WRITE", lambda t: t.write(loadable_orders(feed))),
-        ("UPDATE", lambda t: t.update(_created() & (F.col("amount") > 500),
-                                      {"status": F.lit("PAID")},
-                                      "(status = 'CREATED') AND (amount > 500)")),
-        ("UPDATE", lambda t: t.update(_created() & (F.col("amount") < 20),
-                                      {"status": F.lit("CANCELLED")},
-                                      "(status = 'CREATED') AND (amount < 20)")),
+        ("UPDATE", update(1)),
+        ("UPDATE", update(2)),
         ("WRITE", lambda t: t.append(loadable_orders(batch, extended=True), merge_schema=True)),
-        ("UPDATE", lambda t: t.update(_created() & F.col("amount").between(100, 150),
-                                      {"status": F.lit("CANCELLED")},
-                                      "(status = 'CREATED') AND (amount >= 100) AND (amount <= 150)")),
-        ("DELETE", lambda t: t.delete(F.col("amount") < 10, "amount < 10")),
+        ("UPDATE", update(4)),
+        ("DELETE", lambda t: t.delete(too_small(), "amount < 10")),
         ("OPTIMIZE", lambda t: t.compact()),
         ("OPTIMIZE", lambda t: t.zorder(["customer_id"])),
     ]
@@ -167,6 +183,42 @@ def restore_version(spark: SparkSession, base_dir: str, version: int = 0) -> Dat
     return table.read().select(*VERSION0_COLUMNS)
 
 
+CHANGE_COLUMNS = ["order_id", "order_timestamp", "customer_id", "country", "amount", "currency",
+                  "order_date", "payment_method", "coupon_code"]
+
+
+def order_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row that versions 1 to 5 changed, for copies that follow the table.
+
+    Updated and deleted rows are read from the version before, and only from
+    the partitions that the change rewrote.
+    """
+    table = _lifecycle(spark, base_dir, through=5)
+    rewritten = table.partition_changes()
+
+    def changes(rows: DataFrame, version: int, change: str, before, after) -> DataFrame:
+        rows = rows.withColumns({c: F.lit(None).cast("string") for c in PAYMENT_NAMES
+                                 if c not in rows.columns})
+        return rows.select(F.lit(version).cast("long").alias("version"), F.lit(change).alias("change"),
+                           *CHANGE_COLUMNS, before.cast("string").alias("status_before"),
+                           after.cast("string").alias("status_after"))
+
+    def previous(version: int) -> DataFrame:
+        return table.read(version - 1, partitions=rewritten.where(F.col("version") == version))
+
+    status, nothing = F.col("status"), F.lit(None)
+    parts = [changes(previous(version).where(condition), version, "update", status, F.lit(new))
+             for version, (condition, new, _) in status_updates().items()]
+    parts += [changes(table.added_rows(3), 3, "insert", nothing, status),
+              changes(previous(5).where(too_small()), 5, "delete", status, nothing)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def version_partition_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per version the partitions it changed, with their rows before and after."""
+    return _lifecycle(spark, base_dir, through=5).partition_changes()
+
+
 # The lifecycle stated in plain SQL: each version is a view over the previous one.
 _NO_NULL_BASE = ("order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL"
                  " AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL"
@@ -235,3 +287,31 @@ SELECT status, COUNT(*) FILTER (WHERE version = 0) AS count_before,
        COUNT(*) FILTER (WHERE version = 5) - COUNT(*) FILTER (WHERE version = 0) AS change
 FROM versions WHERE version IN (0, 5) GROUP BY status
 """
+
+_CHANGED = """SELECT {0} AS version, '{1}' AS change, order_id, order_timestamp, customer_id, country,
+       amount, currency, order_date, {2}, {3} AS status_before, {4} AS status_after FROM {5}"""
+_NO_PAYMENT = "CAST(NULL AS VARCHAR) AS payment_method, CAST(NULL AS VARCHAR) AS coupon_code"
+_PAYMENT = "payment_method, coupon_code"
+_CHANGES_SQL = LIFECYCLE_VERSIONS_SQL + ", changes AS (" + " UNION ALL ".join([
+    _CHANGED.format(1, "update", _NO_PAYMENT, "status", "'PAID'",
+                    "v0 WHERE status = 'CREATED' AND amount > 500"),
+    _CHANGED.format(2, "update", _NO_PAYMENT, "status", "'CANCELLED'",
+                    "v1 WHERE status = 'CREATED' AND amount < 20"),
+    _CHANGED.format(3, "insert", _PAYMENT, "NULL", "status",
+                    f"(SELECT *, {_UTC_DATE} AS order_date FROM order_batch WHERE {_NO_NULL_BASE})"),
+    _CHANGED.format(4, "update", _PAYMENT, "status", "'CANCELLED'",
+                    "v3 WHERE status = 'CREATED' AND amount BETWEEN 100 AND 150"),
+    _CHANGED.format(5, "delete", _PAYMENT, "status", "NULL", "v4 WHERE amount < 10")]) + ")"
+
+ORDER_CHANGE_FEED_SQL = _CHANGES_SQL + "SELECT * FROM changes"
+
+VERSION_PARTITION_CHANGES_SQL = _CHANGES_SQL + """,
+n AS (SELECT version, country, order_date, COUNT(*) AS rows FROM versions GROUP BY ALL),
+changed AS (SELECT version, country, order_date FROM changes
+            UNION SELECT 0, country, order_date FROM v0)
+SELECT c.version, c.country, c.order_date, COALESCE(b.rows, 0) AS rows_before,
+       COALESCE(a.rows, 0) AS rows_after
+FROM changed c
+LEFT JOIN n a ON a.version = c.version AND a.country = c.country AND a.order_date = c.order_date
+LEFT JOIN n b ON b.version = c.version - 1 AND b.country = c.country AND b.order_date = c.order_date
+"""
