@@ -432,7 +432,7 @@ s AS (SELECT cohort_month, COUNT(*) AS cohort_customers FROM f GROUP BY cohort_m
 SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, cohort_customers,
        COUNT(*) AS active_customers, COUNT(*) / cohort_customers AS retention
 FROM o JOIN f USING (customer_id) JOIN s USING (cohort_month)
-GROUP BY ALL
+GROUP BY cohort_month, month, cohort_customers
 """
 
 

@@ -219,6 +219,24 @@ def version_partition_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lifecycle(spark, base_dir, through=5).partition_changes()
 
 
+def customer_erasure(spark: SparkSession, base_dir: str, customer_id: str = "CUST99999999") -> DataFrame:
+    """The order table after one customer's rows left it, its history and its quarantine.
+
+    Versions that held the customer are no longer kept: reading one is an error.
+    """
+    root = scratch_dir(spark, "customer_erasure")
+    table = run_order_lifecycle(spark, read_table(spark, base_dir, "order_feed"),
+                                read_table(spark, base_dir, "order_batch"), root)
+    table.erase(F.col("customer_id") == customer_id, "customer erasure")
+    # The quarantine was written above, in this run.  The rows to keep are complete
+    # in a second folder before the first one is replaced.
+    quarantine, kept = f"{root}/{table.name}_quarantine", f"{root}/{table.name}_quarantine_kept"
+    rows = spark.read.parquet(quarantine)
+    rows.where(~F.col("customer_id").eqNullSafe(customer_id)).write.parquet(kept)
+    spark.read.schema(rows.schema).parquet(kept).write.mode("overwrite").parquet(quarantine)
+    return table.read().select(*LIFECYCLE_COLUMNS)
+
+
 # The lifecycle stated in plain SQL: each version is a view over the previous one.
 _NO_NULL_BASE = ("order_id IS NOT NULL AND order_timestamp IS NOT NULL AND customer_id IS NOT NULL"
                  " AND country IS NOT NULL AND amount IS NOT NULL AND currency IS NOT NULL"
@@ -253,6 +271,8 @@ versions AS (
 
 ORDER_LIFECYCLE_SQL = LIFECYCLE_VERSIONS_SQL + "SELECT * FROM v5"
 
+CUSTOMER_ERASURE_SQL = ORDER_LIFECYCLE_SQL + " WHERE customer_id <> 'CUST99999999'"
+
 READ_VERSION_SQL = LIFECYCLE_VERSIONS_SQL + "SELECT * FROM v0"
 
 RESTORE_VERSION_SQL = READ_VERSION_SQL

@@ -556,6 +556,22 @@ class VersionedTable:
         return self._rewrite("DELETE", params, condition, lambda df: df.where(~hit), hit,
                              None, timestamp)
 
+    def erase(self, condition: Column, predicate: str = "") -> int:
+        """Deletes rows for good: also from the files of earlier versions.
+
+        The current version loses the rows first; then all files that it doesn't
+        use expire at once, so earlier versions can't be read any more.  Like
+        :meth:`expire`, it removes only files that this table object wrote and
+        raises if the table has others.
+        """
+        own = F.col("commit").isin(sorted(self._own_commits))
+        if not self.entries().where(F.col("path").isNotNull() & ~own).isEmpty():
+            raise TableError(f"{self.name} has files of an earlier run; rows can't be erased from them")
+        version = self.delete(condition, predicate)
+        after = _aware(self._history_row(version)["timestamp"]) + dt.timedelta(milliseconds=1)
+        self.expire(retain_hours=0, now=after, dry_run=False)
+        return version
+
     def restore(self, version: int, timestamp: dt.datetime | None = None) -> int:
         """Makes an earlier version's content the newest version.
 

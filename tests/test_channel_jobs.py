@@ -7,6 +7,7 @@ import json
 import pytest
 
 from orderlake.plans import channel_jobs, clustering, lifecycle
+from orderlake.plans.versioned_table import TableError, VersionedTable
 from orderlake.sources import json_drops
 from tests.conftest import duck_views, normalized
 
@@ -80,3 +81,22 @@ def test_clustering_gain_equals_a_count_by_hand(spark, tmp_root, monkeypatch):
     # Twelve files of 50 rows; six orders per customer, so neighbours share one customer at most.
     assert after.files == 12 and 1.0 <= after.files_per_lookup <= 1.11
     assert before.files_per_lookup > after.files_per_lookup
+
+
+def test_an_erased_customer_is_in_no_stored_file(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    found = lifecycle.customer_erasure(spark, base)
+    expected = duck_views(base).execute(lifecycle.CUSTOMER_ERASURE_SQL).fetchall()
+    columns = lifecycle.LIFECYCLE_COLUMNS
+    order = duck_views(base).execute(lifecycle.CUSTOMER_ERASURE_SQL + " LIMIT 0").description
+    places = [[d[0] for d in order].index(c) for c in columns]
+    assert normalized(found.collect()) == normalized([[row[i] for i in places] for row in expected])
+    root = found.inputFiles()[0].split("/orders/data/")[0]
+    for folder in (f"{root}/orders/data", f"{root}/orders_quarantine", f"{root}/orders_quarantine_kept"):
+        stored = spark.read.option("recursiveFileLookup", True).parquet(folder)
+        assert stored.where("customer_id = 'CUST99999999'").isEmpty() and not stored.isEmpty()
+    table = VersionedTable(spark, f"{root}/orders")
+    with pytest.raises(TableError, match="expired"):
+        table.read(0)
+    with pytest.raises(TableError, match="earlier run"):
+        table.erase(table.read().customer_id == "x")
