@@ -36,7 +36,7 @@ def _key(line: Column) -> Column:
     capitals; ``translate`` is exact but slow.
     """
     trimmed = F.btrim(line, F.lit(WHITE_SPACE))
-    return F.when(trimmed.rlike(r"[\p{Lu}\p{Lt}&&[^A-Z]]"),
+    return F.when(trimmed.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"),
                   F.translate(trimmed, UPPER, UPPER.lower())).otherwise(F.lower(trimmed))
 
 

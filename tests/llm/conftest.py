@@ -18,7 +18,7 @@ def odd_texts() -> list[str | None]:
             "漢字 かな", "😀 😀", "word" * 3000, *prose, prose[5], prose[5] + " ", prose[5].upper(),
             *[f"{shared}\n{prose[4]} {i}" for i in range(6)],
             *[f" {shared.replace('Many', 'many')}\t\nown line {i}\n\n{shared}" for i in range(6)],
-            shared.replace("É", "é")]
+            shared.replace("É", "é"), "Ⅷ Ⓐ", "ⅷ ⓐ", "½ ²"]
 
 
 @pytest.fixture(scope="session")

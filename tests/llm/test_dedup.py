@@ -72,15 +72,25 @@ def test_exact_copies(spark, docs):
     rows = pairs(docs)
     for doc_id, text in rows:
         groups[squeeze(text)].append((-len(text or ""), doc_id is None, doc_id))
-    expected = []
+    expected, done = [], set()
     for doc_id, text in rows:
-        group = groups[squeeze(text)]
-        keep = min(group)[2]
-        expected.append((doc_id, keep, len(group), doc_id == keep,
-                         hashlib.sha256(squeeze(text).encode()).hexdigest()))
+        body = squeeze(text)
+        best = min(groups[body])
+        kept = (-len(text or ""), doc_id is None, doc_id) == best and body not in done
+        if kept:
+            done.add(body)
+        expected.append((doc_id, best[2], len(groups[body]), kept, hashlib.sha256(body.encode()).hexdigest()))
     assert sorted_rows(exact_dedup.find_copies(spark, docs).collect()) == sorted_rows(expected)
 
 
+def test_one_of_equal_rows_stays(spark):
+    """Made up: a row three times, and a longer text of the same id."""
+    docs = spark.createDataFrame([(1, "a b")] * 3 + [(1, "a  b"), (2, None), (2, None)],
+                                 "doc_id long, text string").repartition(3)
+    kept = exact_dedup.find_copies(spark, docs).filter("kept").collect()
+    assert sorted((r.keep_id, r.group_size) for r in kept) == [(1, 4), (2, 2)]
+
+
 def brute_fingerprint(text, width=3):
     words = (text or "").encode().lower().split()
     if not words:
