@@ -10,11 +10,11 @@ a temperature, and the score is chosen below which a prediction is rejected.
 A text that is NULL or has no letter is ``und`` with score 0 and rejected.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ SAMPLE_PER_LANGUAGE = 600
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BLOCK = 1 << 20
 #: ASCII other than letters separates words; it says nothing about a language.
 _LETTERS_ONLY = bytes(b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256))
