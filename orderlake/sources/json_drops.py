@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import BASE_COLUMNS
+from orderlake.session import scoped_conf
 
 BOM = "\ufeff"  # byte-order mark
 
@@ -30,6 +31,15 @@ def _strip_bom(body: Column) -> Column:
     return F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
 
 
+def with_document(drops: DataFrame, name: str) -> DataFrame:
+    """Adds the parsed body, NULL if it isn't valid JSON.
+
+    A key may stand twice in an object; its last value counts.
+    """
+    with scoped_conf(drops.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return drops.withColumn(name, F.try_parse_json(_strip_bom(F.col("body"))))
+
+
 def parse_drops(drops: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body), ``outcome`` and ``orders`` per drop.
 
@@ -37,14 +47,13 @@ def parse_drops(drops: DataFrame) -> DataFrame:
     ``parsed``; ``orders`` counts the array elements of a parsed file.
     """
     body = F.col("body")
-    doc = F.try_parse_json(_strip_bom(body))
     elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     outcome = (F.when(body.isNull(), F.lit("null_body"))
                .when(F.col("doc").isNull(), F.lit("invalid_json"))
                .when(F.col("_elements").isNull(), F.lit("not_array"))
                .when(F.size("_elements") == 0, F.lit("empty"))
                .otherwise(F.lit("parsed")))
-    return (drops.withColumn("doc", doc)
+    return (with_document(drops, "doc")
             .withColumn("_elements", elements)
             .withColumn("outcome", outcome)
             .withColumn("orders", F.when(F.col("outcome") == "parsed", F.size("_elements"))
@@ -91,8 +100,8 @@ def with_refusal_reasons(drops: DataFrame) -> DataFrame:
     ``missing_field``, ``unknown_field`` and ``wrong_type`` are listed in this order;
     a time that is no ISO 8601 date and time counts as a wrong type.
     """
-    parsed = (drops.withColumn("_items", F.try_variant_get(
-                  F.try_parse_json(_strip_bom(F.col("body"))), "$", "array<variant>"))
+    parsed = (with_document(drops, "_doc")
+              .withColumn("_items", F.try_variant_get("_doc", "$", "array<variant>"))
               .withColumn("_fields", F.transform("_items", lambda item: F.try_variant_get(
                   item, "$", "map<string,variant>"))))
     known = [name for name, _ in ORDER_FIELDS]
@@ -125,7 +134,7 @@ def with_refusal_reasons(drops: DataFrame) -> DataFrame:
     return (parsed.withColumn("reasons", F.when(readable, reasons)
                               .otherwise(F.array(F.lit("unreadable"))))
             .withColumn("orders", F.coalesce(F.size("_items"), F.lit(0)).cast("long"))
-            .drop("_items", "_fields"))
+            .drop("_doc", "_items", "_fields"))
 
 
 JSON_ORDER_SCHEMA = ("order_id string, order_timestamp string, customer_id string, "

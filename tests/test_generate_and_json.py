@@ -73,6 +73,16 @@ def test_quarantine_outcomes(spark):
                    5: ("not_array", 0), 6: ("invalid_json", 0)}
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    """Made up: a valid body whose object names its amount twice."""
+    body = '[{"order_id":"A","amount":1,"amount":2}]'
+    drops = spark.createDataFrame([(1, "f.json", body)], "drop_id long, file_name string, body string")
+    assert json_drops.quarantine_report(drops).first()["outcome"] == "parsed"
+    assert [(r["order_id"], r["amount"]) for r in json_drops.order_rows(drops).collect()] == [("A", 2.0)]
+    assert json_drops.with_refusal_reasons(drops).first()["reasons"] == ["missing_field"]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_order_rows_are_typed_and_in_utc(spark):
     rows = {r["order_id"]: r for r in json_drops.order_rows(_drops(spark)).collect()}
     assert set(rows) == {"A", "B", "C"}
