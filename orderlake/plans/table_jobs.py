@@ -239,14 +239,18 @@ def analysis_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(timings, "report string, rows long, seconds double")
 
 
-def _arrival_batches(feed: DataFrame) -> list[DataFrame]:
+def _arrival_batches(spark: SparkSession, feed: DataFrame, folder: str) -> list[DataFrame]:
     """The loadable feed split by the month rows landed in, in landing order.
 
-    Only the list of months (a handful of values) reaches the driver.
+    The feed is written once to ``folder``, by month, so each batch reads only its
+    own rows.  Only the list of months (a handful of values) reaches the driver.
     """
-    month = F.date_trunc("month", "ingested_at")
-    months = [r[0] for r in feed.select(month.alias("m")).distinct().orderBy("m").collect()]
-    return [loadable_orders(feed.where(month == F.lit(m))) for m in months]
+    month = F.year("ingested_at") * 100 + F.month("ingested_at")
+    feed = feed.withColumn("landed", month)
+    feed.write.partitionBy("landed").parquet(folder)
+    stored = spark.read.schema(feed.schema).parquet(folder)
+    months = sorted(r["landed"] for r in stored.select("landed").distinct().collect())
+    return [loadable_orders(stored.where(F.col("landed") == m)) for m in months]
 
 
 def table_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,7 +268,7 @@ def table_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_dir(spark, "table_maintenance")
     table = VersionedTable(spark, f"{root}/orders", name="orders")
     feed = _feed(spark, base_dir)
-    for i, batch in enumerate(_arrival_batches(feed)):
+    for i, batch in enumerate(_arrival_batches(spark, feed, f"{root}/landed")):
         if i == 0:
             table.write(batch)
         else:
