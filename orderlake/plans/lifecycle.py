@@ -123,24 +123,23 @@ def read_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def version_summary(table: VersionedTable, versions) -> DataFrame:
-    """Per version: operation, rows, status counts, partitions and amount total."""
-    ops = {int(r["version"]): r["operation"] for r in table._log()}
-    parts = []
-    for v in versions:
-        df = table.read(v)
-        parts.append(df.agg(
-            F.lit(v).cast("long").alias("version"),
-            F.lit(ops[v]).alias("operation"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("status") == "CREATED").alias("created"),
-            F.count_if(F.col("status") == "PAID").alias("paid"),
-            F.count_if(F.col("status") == "CANCELLED").alias("cancelled"),
-            F.count_distinct(*table.partition_by).alias("partitions"),
-            F.sum(F.col("amount").cast(MONEY_DECIMAL)).cast("double").alias("total_amount")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per version: operation, rows, status counts, partitions and amount total.
+
+    Every stored file is read and summed once, however many versions hold it.
+    """
+    statuses = ["created", "paid", "cancelled"]
+    held = table.held_files(versions)
+    per_file = (table.read_files(held).groupBy("path")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.count_if(F.col("status") == s.upper()).alias(s) for s in statuses],
+                     F.sum(F.col("amount").cast(MONEY_DECIMAL)).alias("amount")))
+    totals = (held.join(per_file, "path").groupBy("version")
+              .agg(*[F.sum(c).alias(c) for c in ["rows", *statuses]],
+                   F.count_distinct(*table.partition_by).alias("partitions"),
+                   F.sum("amount").cast("double").alias("total_amount")))
+    return (table.history().where(F.col("version").isin(list(versions)))
+            .select("version", "operation").join(totals, "version", "left")
+            .fillna(0, ["rows", *statuses, "partitions"]))
 
 
 def lifecycle_version_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -217,11 +217,13 @@ class VersionedTable:
         return v
 
     # ----------------------------------------------------------------- read
-    def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+    def _read_folders(self, folders: list[str], schema: T.StructType,
+                      with_path: bool = False) -> DataFrame:
         """Reads the given partition folders (or single files) of the data root."""
-        names = [f.name for f in schema.fields]
+        names = [f.name for f in schema.fields] + ["path"] * with_path
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame(
+                [], T.StructType([*schema.fields, *[T.StructField("path", T.StringType())] * with_path]))
         read_schema = T.StructType(
             [f for f in schema.fields if f.name not in self.partition_by]
             + [T.StructField("commit", T.StringType())]
@@ -229,6 +231,8 @@ class VersionedTable:
         with listing_parallelism(self.spark):
             df = (self.spark.read.schema(read_schema).option("basePath", self.data_root)
                   .parquet(*folders))
+        if with_path:
+            df = df.withColumn("path", F.col("_metadata.file_path"))
         return self._with_empty_text(df).select(*names)
 
     def _with_empty_text(self, files: DataFrame) -> DataFrame:
@@ -257,6 +261,20 @@ class VersionedTable:
                                self.partition_by, "left_semi")
         return self._read_folders(self._folders(files), self.schema_at(v))
 
+    def held_files(self, versions: Sequence[int]) -> DataFrame:
+        """``version, path`` and partition of every file that each of these versions holds."""
+        wanted = F.array(*[F.lit(self._resolve(v)).cast("long") for v in versions])
+        until = F.col("until_version")
+        return (self.entry_intervals().where(F.col("path").isNotNull())
+                .withColumn("version", F.explode(F.filter(wanted, lambda v: (
+                    (v >= F.col("from_version")) & (until.isNull() | (v < until))))))
+                .select("version", "path", *self.partition_by))
+
+    def read_files(self, files: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of all files in the folders of ``files``, once each, with their file's ``path``."""
+        return self._read_folders(self._folders(files), self.schema_at(self._resolve(version)),
+                                  with_path=True)
+
     def added_rows(self, version: int) -> DataFrame:
         """The rows in the files that a version added; for an append, exactly its batch."""
         files = self.live_files(version).where(F.col("from_version") == version)
@@ -770,7 +788,8 @@ class VersionedTable:
                     .agg(F.max("until_version").alias("until_version"),
                          F.count_if(F.col("until_version").isNull()).alias("open"),
                          F.max("size_bytes").alias("size_bytes"),
-                         F.max_by("commit", "from_version").alias("commit")))
+                         # A restore names earlier files again; the first entry wrote them.
+                         F.min_by("commit", "from_version").alias("commit")))
         expired = (per_path.where(F.col("open") == 0).join(times, "until_version")
                    .where(F.col("superseded_at") < F.lit(cutoff))
                    .select("path", F.col("until_version").alias("removed_version"),

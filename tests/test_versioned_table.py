@@ -149,6 +149,17 @@ def test_retention_deletes_only_superseded_files(spark, tmp_root):
         t.read(0)
 
 
+def test_retention_deletes_files_that_a_restore_named_again(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    t.delete(F.col("amount") < 10)
+    t.restore(0)
+    t.delete(F.col("amount") < 10)
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1)
+    report = t.expire(retain_hours=1, now=now, dry_run=False).collect()
+    assert report and all(r["deleted"] for r in report)
+    assert _rows(t.read()) == normalized([r for r in ROWS if r[3] >= 10])
+
+
 def test_own_log_feeds_the_log_analytics(spark, tmp_root):
     t = _table(spark, tmp_root)
     t.delete(F.col("amount") < 10)
