@@ -2,14 +2,16 @@ r"""Benchmark items that stand in training documents.
 
 The items form a BM25 index.  Every document is cut into overlapping passages,
 each longer than two items, and every passage is a query: all items that score
-at least ``LEAST_SCORE`` of what their own text would score are retrieved.  Block
+at least ``LEAST_SCORE`` of what their own text would score are retrieved, or less
+where an item could lose more by the edits that still count as a copy.  Block
 maxima spare most of the work: a passage whose words can't reach that score in
 any item is skipped, and so are the blocks of items that it can't reach.
 
-A retrieved item counts as found when the passage holds at least
-``LEAST_OVERLAP`` of its five-word shingles and as much of the words of both its
-question and its answer.  The answer is what follows the last question mark, or
-else the last sentence, or else the second half.
+A retrieved item counts as found when at least ``LEAST_OVERLAP`` of the words of
+both its question and its answer stand in the passage in the same order.  The
+answer is what follows the last question mark, or else the last sentence, or else
+the second half.  A question or answer so short that one edit would lose it is
+judged together with the other.
 
 Words are letters, digits and all characters beyond ASCII, in lower case.  Items
 and documents without words are never found.
@@ -27,8 +29,9 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.common import per_document, text_function
 
-SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
+#: A shorter question or answer can't lose a word and keep ``LEAST_OVERLAP``.
+SHORTEST_PART = 5
 LEAST_SCORE = 0.6
 #: Items that one index holds; more are searched in several indexes, one after another.
 INDEX_ITEMS = 20_000
@@ -44,12 +47,6 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_WORD_BYTES).split()
 
 
-def shingles(text_words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Runs of five words; a shorter text is one run."""
-    width = min(SHINGLE_WORDS, len(text_words))
-    return {tuple(text_words[i:i + width]) for i in range(len(text_words) - width + 1)} if width else set()
-
-
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """The words of an item's question and of its answer."""
     cut = text.rfind("?") + 1
@@ -63,12 +60,33 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return first, second
 
 
+def parts_to_find(text: str) -> list[list[bytes]]:
+    """An item's question and answer, or both as one if either is very short."""
+    question, answer = question_and_answer(text)
+    if min(len(question), len(answer)) < SHORTEST_PART:
+        return [question + answer]
+    return [question, answer]
+
+
+@dataclass
+class Part:
+    """The places of each word, as bits, and how many words there are."""
+
+    places: dict[bytes, int]
+    width: int
+
+    @classmethod
+    def of(cls, part: list[bytes]) -> "Part":
+        places = defaultdict(int)
+        for i, word in enumerate(part):
+            places[word] |= 1 << i
+        return cls(dict(places), len(part))
+
+
 @dataclass
 class Item:
     item_id: object
-    question: frozenset
-    answer: frozenset
-    shingles: frozenset
+    parts: list[Part]
     width: int
 
 
@@ -95,7 +113,7 @@ class Lists:
 
 @dataclass
 class Index:
-    """Postings by word number; a weight of 1 in sum is the item's score for its own text."""
+    """Postings by word number; an item is retrieved where its weights reach 1 in sum."""
 
     items: list[Item]
     vocabulary: dict[bytes, int]
@@ -105,7 +123,8 @@ class Index:
     stride: int
 
 
-def build_index(rows: list[tuple[object, str | None]]) -> Index | None:
+def build_index(rows: list[tuple[object, str | None]], least_score: float = LEAST_SCORE,
+                least_overlap: float = LEAST_OVERLAP) -> Index | None:
     """An index of (item id, text) pairs, or None if none has a word."""
     bodies = [(item_id, text, words(text)) for item_id, text in rows]
     bodies = [b for b in bodies if b[2]]
@@ -121,11 +140,12 @@ def build_index(rows: list[tuple[object, str | None]]) -> Index | None:
         weights = {w: np.log(1 + (len(bodies) - holding[w] + 0.5) / (holding[w] + 0.5))
                    * n * (K1 + 1) / (n + norm) for w, n in Counter(body).items()}
         whole = sum(weights.values())
+        # A copy may lack its heaviest words and must be retrieved all the same.
+        kept = sorted(weights.values())[:max(1, len(weights) - int((1 - least_overlap) * len(body) + 1e-9))]
+        least = min(least_score * whole, sum(kept)) * (1 - 1e-9)
         for w, weight in weights.items():
-            found[vocabulary[w]].append((number, weight / whole))
-        question, answer = question_and_answer(text)
-        items.append(Item(item_id, frozenset(question), frozenset(answer),
-                          frozenset(shingles(body)), len(body)))
+            found[vocabulary[w]].append((number, weight / least))
+        items.append(Item(item_id, [Part.of(part) for part in parts_to_find(text)], len(body)))
     postings, blocks = [], []
     for i in range(len(vocabulary)):
         number, weight = (np.array(x) for x in zip(*found[i]))
@@ -133,19 +153,20 @@ def build_index(rows: list[tuple[object, str | None]]) -> Index | None:
         postings.append((number, weight))
         blocks.append((block, np.maximum.reduceat(weight, first)))
     return Index(items, vocabulary, Lists.of(postings), Lists.of(blocks),
-                 np.array([weight.max() for _, weight in blocks]), max(item.width for item in items))
+                 np.array([weight.max() for _, weight in blocks]),
+                 # Room for a copy with a quarter more words.
+                 max(item.width for item in items) * 5 // 4 + 1)
 
 
-def retrieve(index: Index, passage: np.ndarray, terms: np.ndarray,
-             least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (passage, item) pairs that score at least ``least``.
+def retrieve(index: Index, passage: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All (passage, item) pairs that reach the item's least score.
 
     The passages come as pairs of passage number and word, each pair once and in
     order.  What can't reach the score is left out in three steps: passages by the
     largest weights of their words, blocks of items by the largest weights in the
     block, and items by their scores.
     """
-    reached = np.bincount(passage, index.most[terms]) >= least
+    reached = np.bincount(passage, index.most[terms]) >= 1
     numbers, stays = np.flatnonzero(reached), reached[passage]
     passage, terms = (np.cumsum(reached) - 1)[passage[stays]], terms[stays]
     n_items = len(index.items)
@@ -157,27 +178,47 @@ def retrieve(index: Index, passage: np.ndarray, terms: np.ndarray,
         inside, words_inside = passage[part] - first, terms[part]
         place, block, bound = index.blocks.of_words(words_inside)
         is_open = np.bincount(inside[place] * n_blocks + block, bound,
-                              minlength=min(at_once, len(numbers) - first) * n_blocks) >= least
+                              minlength=min(at_once, len(numbers) - first) * n_blocks) >= 1
         place, item, weight = index.postings.of_words(words_inside)
         scored = is_open[inside[place] * n_blocks + item // BLOCK_ITEMS]
         pairs = np.flatnonzero(np.bincount(inside[place[scored]] * n_items + item[scored],
-                                           weight[scored]) >= least)
+                                           weight[scored]) >= 1)
         found.append(np.stack([numbers[first + pairs // n_items], pairs % n_items]))
     return tuple(np.concatenate(found, axis=1))
 
 
-def overlap(item: Item, passage: list[bytes]) -> float:
-    """The share of the item's shingles in a passage; 0 if its question or answer isn't there."""
-    present = set(passage)
-    for part in (item.question, item.answer):
-        if len(part & present) < LEAST_OVERLAP * len(part):
+def in_order(part: Part, passage: list[bytes]) -> int:
+    """How many words of a part stand in a passage in the same order.
+
+    The longest common subsequence, with one bit for each word of the part.
+    """
+    whole = missing = (1 << part.width) - 1
+    for word in passage:
+        if places := part.places.get(word):
+            hit = missing & places
+            missing = (missing + hit | missing - hit) & whole
+    return part.width - missing.bit_count()
+
+
+def overlap(item: Item, passage: list[bytes], least: float) -> float:
+    """The share of the item's words in a passage; 0 if less than ``least`` of a part is there.
+
+    The words of a part must stand together: stretches of three times the item's
+    length are compared, so that a long passage doesn't hold a short item by chance.
+    """
+    total = 0
+    for part in item.parts:
+        most = in_order(part, passage)
+        if most >= least * part.width - 1e-9 and len(passage) > 3 * item.width:
+            most = max(in_order(part, passage[i:i + 3 * item.width])
+                       for i in range(0, len(passage) - 2 * item.width, item.width))
+        if most < least * part.width - 1e-9:
             return 0.0
-    width = min(SHINGLE_WORDS, item.width)
-    there = {tuple(passage[i:i + width]) for i in range(len(passage) - width + 1)}
-    return len(item.shingles & there) / len(item.shingles)
+        total += most
+    return total / item.width
 
 
-def _searcher(index: Index, least_score: float, least_overlap: float):
+def _searcher(index: Index, least_overlap: float):
     number, stride = index.vocabulary.get, index.stride
 
     def search(text: str | None) -> tuple[list[dict]]:
@@ -190,9 +231,9 @@ def _searcher(index: Index, least_score: float, least_overlap: float):
         earlier = later[known >= stride] - len(index.most)
         passage, terms = np.divmod(np.unique(np.concatenate([later, earlier])), len(index.most))
         found: dict[int, float] = {}
-        for start, i in zip(*(x.tolist() for x in retrieve(index, passage, terms, least_score))):
-            share = overlap(index.items[i], body[start * stride:(start + 2) * stride])
-            if share >= least_overlap:
+        for start, i in zip(*(x.tolist() for x in retrieve(index, passage, terms))):
+            share = overlap(index.items[i], body[start * stride:(start + 2) * stride], least_overlap)
+            if share:
                 found[i] = max(share, found.get(i, 0.0))
         return ([{"item_id": index.items[i].item_id, "overlap": share}
                  for i, share in sorted(found.items())],)
@@ -213,10 +254,11 @@ def item_searches(items: DataFrame, least_score: float = LEAST_SCORE,
     parts = max(1, -(-items.count() // index_items))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     indexes = [build_index([tuple(row) for row in
-                            items.filter(part == k).orderBy("item_id", "text").collect()])
+                            items.filter(part == k).orderBy("item_id", "text").collect()],
+                           least_score, least_overlap)
                for k in range(parts)]
     returns = f"items array<struct<item_id:{item_type},overlap:double>>"
-    return [text_function(_searcher, returns, index, least_score, least_overlap)
+    return [text_function(_searcher, returns, index, least_overlap)
             for index in indexes if index]
 
 
