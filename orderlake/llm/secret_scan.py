@@ -4,8 +4,10 @@ Three kinds have a fixed form: a value assigned to a password-like name
 (``assign``), an access key id (``access``) and a long hexadecimal run
 (``hex``).  A fourth kind (``random``) is found by how badly a tokenizer's
 vocabulary compresses it: words of any language need few tokens for their
-length, random strings many.  Digests, UUIDs and plain words or numbers are left
-out of that test, as they are random-looking but no secrets.
+length, random strings many.  Digests, UUIDs and plain numbers are left out of
+that test, as they are random-looking but no secrets.  Strings of letters, also with
+a few final digits, are mostly names and long words: their longest run of letters
+must be compressed worse than other strings.
 
 A NULL text counts as empty.  Positions are code points, the end exclusive.
 """
@@ -27,11 +29,18 @@ KINDS = ("assign", "access", "hex", "random")
 SHORTEST_VALUE = 12
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Digests by their usual lengths, UUIDs, and strings without both letters and digits.
+#: Digests by their usual lengths, UUIDs, and strings without letters.
 KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                    r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-                   r"|[^0-9]*|[^a-z]*|[a-z_/=-]+[0-9]{1,4})", re.IGNORECASE)
+                   r"|[^a-z]*)", re.IGNORECASE)
+#: What names and words look like.
+NAME = re.compile(r"[^0-9]*|[a-z_/=-]+[0-9]{1,4}", re.IGNORECASE)
+LETTERS = re.compile(r"[a-z]+", re.IGNORECASE)
+#: In shorter runs, abbreviations are as badly compressed as random letters.
+SHORTEST_RUN = 8
 CHARACTERS_PER_TOKEN = 2.2
+#: The same for letters alone.  Long compound words have 2 or more, random letters mostly less.
+LETTERS_PER_TOKEN = 2.0
 
 @lru_cache(maxsize=2)
 def load_ranks(ranks: bytes) -> tiktoken.Encoding:
@@ -40,30 +49,38 @@ def load_ranks(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
-def _scanner(ranks: bytes, most: float):
+def _scanner(ranks: bytes, most: float, most_letters: float):
     encoding = load_ranks(ranks)
 
+    def is_random(candidate: str) -> bool:
+        if KNOWN.fullmatch(candidate):
+            return False
+        if NAME.fullmatch(candidate):
+            run = max(LETTERS.findall(candidate), key=len)
+            return len(run) >= SHORTEST_RUN and len(run) < most_letters * len(encoding.encode_ordinary(run))
+        return len(candidate) < most * len(encoding.encode_ordinary(candidate))
+
     def scan(text: str | None) -> tuple[list[dict]]:
         text = text or ""
         found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text)
                  if len(m[2]) >= SHORTEST_VALUE]
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        found += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-                  if not KNOWN.fullmatch(m[0])
-                  and len(m[0]) < most * len(encoding.encode_ordinary(m[0]))]
+        found += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text) if is_random(m[0])]
         return ([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)],)
 
     return lambda texts: [scan(text) for text in texts]
 
 
 def find_secrets(docs: DataFrame, ranks: str,
-                 characters_per_token: float = CHARACTERS_PER_TOKEN) -> DataFrame:
+                 characters_per_token: float = CHARACTERS_PER_TOKEN,
+                 letters_per_token: float = LETTERS_PER_TOKEN) -> DataFrame:
     """``doc_id`` and ``secrets``: kind, start and end of each, by start, then kind.
 
     ``ranks`` is the path of a tiktoken rank file.  A candidate with fewer
-    characters per token than ``characters_per_token`` is reported as random.
+    characters per token than ``characters_per_token`` is reported as random; one of
+    letters, if it has fewer than ``letters_per_token``.
     """
     return per_document(docs, text_function(
         _scanner, "secrets array<struct<kind:string,start:int,end:int>>",
-        read_bytes(ranks), characters_per_token))
+        read_bytes(ranks), characters_per_token, letters_per_token))
