@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Documents that hold no benchmark item."""
     docs = docs.select(*COLUMNS)
     for search in decontamination.item_searches(read_table(spark, base_dir, "benchmark")):
-        docs = docs.filter(F.size(search("text")["items"]) == 0)
+        docs = staged(spark, docs.filter(F.size(search("text")["items"]) == 0), "without-items")
     return docs
 
 

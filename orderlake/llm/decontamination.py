@@ -19,7 +19,7 @@ and documents without words are never found.
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import per_document, text_function
+from orderlake.llm.common import per_document, staged, text_function
 
 LEAST_OVERLAP = 0.8
 #: A shorter question or answer can't lose a word and keep ``LEAST_OVERLAP``.
@@ -243,30 +243,32 @@ def _searcher(index: Index, least_overlap: float):
 
 def item_searches(items: DataFrame, least_score: float = LEAST_SCORE,
                   least_overlap: float = LEAST_OVERLAP,
-                  index_items: int = INDEX_ITEMS) -> list[Callable[[Column], Column]]:
+                  index_items: int = INDEX_ITEMS) -> Iterator[Callable[[Column], Column]]:
     """Column functions from a text to the items (``item_id``, ``overlap``) in it.
 
-    The items are a stated query set: they come to the driver ``index_items`` at a
-    time, however many there are, and each part gives one function.
+    The items come to the driver ``index_items`` at a time, and each part gives one
+    function.  A part is collected when its function is asked for, so write the
+    results of one before taking the next.  Which items are found doesn't depend on
+    the parts: word rarity, counted in each, only decides what is compared in vain.
     """
     item_type = items.schema["item_id"].dataType.simpleString()
     items = items.select("item_id", "text")
     parts = max(1, -(-items.count() // index_items))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    indexes = [build_index([tuple(row) for row in
-                            items.filter(part == k).orderBy("item_id", "text").collect()],
-                           least_score, least_overlap)
-               for k in range(parts)]
     returns = f"items array<struct<item_id:{item_type},overlap:double>>"
-    return [text_function(_searcher, returns, index, least_overlap)
-            for index in indexes if index]
+    for k in range(parts):
+        rows = items.filter(part == k).orderBy("item_id", "text").collect()
+        if index := build_index([tuple(row) for row in rows], least_score, least_overlap):
+            yield text_function(_searcher, returns, index, least_overlap)
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """``doc_id``, ``item_id`` and ``overlap`` for each item (``item_id``, ``text``) in a document."""
-    searches = item_searches(items, **settings)
-    if not searches:
+    found = [staged(docs.sparkSession, per_document(docs, search)
+                    .select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.*"),
+                    "benchmark-items")
+             for search in item_searches(items, **settings)]
+    if not found:
         return docs.select("doc_id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"),
                            F.lit(0.0).alias("overlap")).filter("false")
-    return (reduce(DataFrame.unionByName, [per_document(docs, search) for search in searches])
-            .select("doc_id", F.explode("items").alias("item")).select("doc_id", "item.*"))
+    return reduce(DataFrame.unionByName, found)
