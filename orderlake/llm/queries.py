@@ -7,8 +7,9 @@ Each function takes ``(spark, base_dir)`` and returns one row per document of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, line_dedup,
-                           secret_scan, simhash, substring_dedup, token_counts)
+from orderlake.llm import (bpe, decontamination, exact_dedup, language_id, lexical_search, license_scan,
+                           line_dedup, page_text, secret_scan, simhash, substring_dedup, token_alignment,
+                           token_counts)
 from orderlake.llm.common import tokenizer_file
 from orderlake.session import read_table
 
@@ -108,3 +109,24 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of each document without 200-byte strings that occur more than once."""
     found = substring_dedup.drop_repeated_strings(spark, _documents(spark, base_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by their words."""
+    return lexical_search.rank_documents(spark, _documents(spark, base_dir),
+                                         read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return (page_text.extract_text(read_table(spark, base_dir, "pages"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two vocabularies' tokens group in each document, and how common its links are in the corpus."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = token_alignment.align_tokens(_documents(spark, base_dir), tokenizer_file("byte_bpe_50k.tiktoken"), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256(F.col("groups")))
+    return (token_alignment.weigh_links(spark, found.withColumn("groups_sha256", digest).drop("groups"), model)
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
