@@ -31,7 +31,7 @@ from orderlake.llm.common import per_document, read_bytes, staged, text_function
 from orderlake.llm.secret_scan import load_ranks
 
 #: Characters that are aligned at a time, or one longer text.
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 200_000
 #: Different links of a document, summed over the documents that make one block.
 BLOCK_LINKS = 2_000_000
 #: What stands between ids: within a side of a group, between its sides, after it, after the last one.
@@ -131,13 +131,14 @@ def _aligner(ranks: bytes, model: bytes, at_once: int, block_links: int):
         tokens[np.arange(len(b)) + (a_cuts + 1)[groups_before]] = written[separator, b]
 
         # Between two neighbouring ends, of whichever side, lies exactly one link.
-        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
-        ends = ends[np.diff(ends, prepend=0) > 0]
-        a_linked = np.searchsorted(a_ends, ends)
-        text_of_link = np.searchsorted(a_stop, a_linked, side="right")
+        is_end = np.zeros((2, a_ends[-1] + 1), bool)
+        is_end[0, a_ends] = is_end[1, b_ends] = True
+        ends = np.flatnonzero(is_end[0] | is_end[1])
+        a_linked, b_linked = (np.cumsum(side[ends]) - side[ends] for side in is_end)
+        text_of_link = np.repeat(np.arange(len(a_ids)),
+                                 np.diff(np.searchsorted(ends, a_ends[a_stop - 1], side="right"), prepend=0))
         n_pairs = len(a_length) * n_b_ids
-        pairs, times = np.unique(text_of_link * n_pairs + a[a_linked] * n_b_ids + b[np.searchsorted(b_ends, ends)],
-                                 return_counts=True)
+        pairs, times = np.unique(text_of_link * n_pairs + a[a_linked] * n_b_ids + b[b_linked], return_counts=True)
         text_of_pair, pairs = np.divmod(pairs, n_pairs)
         parts = np.searchsorted(text_of_pair, np.arange(len(a_ids) + 1))
         n_groups = np.diff(np.searchsorted(a_cuts, a_stop), prepend=0)
