@@ -45,11 +45,6 @@ def table_versions(commits: DataFrame) -> DataFrame:
     return clean_commits(commits).select("table_id", "version").distinct()
 
 
-def current_versions(commits: DataFrame) -> DataFrame:
-    """``table_id, current_version``: the greatest committed version per table."""
-    return clean_commits(commits).groupBy("table_id").agg(F.max("version").alias("current_version"))
-
-
 def live_intervals(files: DataFrame, commits: DataFrame) -> DataFrame:
     """One row per add: the path is live for versions in ``[from_version, until_version)``.
 
@@ -66,18 +61,9 @@ def live_intervals(files: DataFrame, commits: DataFrame) -> DataFrame:
                     F.col("version").alias("from_version"), "until_version"))
 
 
-def live_at(intervals: DataFrame, versions: DataFrame, version_col: str = "at_version") -> DataFrame:
-    """Intervals live at the version given per table in ``versions``."""
-    v = F.col(version_col)
-    return (intervals.join(versions, "table_id")
-            .where((F.col("from_version") <= v)
-                   & (F.col("until_version").isNull() | (F.col("until_version") > v))))
-
-
 def live_at_current(files: DataFrame, commits: DataFrame) -> DataFrame:
-    """Live files of each table's current version."""
-    cur = current_versions(commits).withColumnRenamed("current_version", "at_version")
-    return live_at(live_intervals(files, commits), cur)
+    """Live files of each table's current version: those that no later version removed."""
+    return live_intervals(files, commits).where(F.col("until_version").isNull())
 
 
 def _deltas(intervals: DataFrame, keys: list[str]) -> DataFrame:

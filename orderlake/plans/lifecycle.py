@@ -166,12 +166,20 @@ def compare_versions(spark: SparkSession, base_dir: str, before: int = 0, after:
 
 def compare_table_versions(table: VersionedTable, before: int, after: int,
                            by: str = "status") -> DataFrame:
-    """``<by>, count_before, count_after, change`` over two versions of a table."""
-    tagged = (table.read(before).select(by, F.lit(True).alias("_before"))
-              .unionByName(table.read(after).select(by, F.lit(False).alias("_before"))))
-    return (tagged.groupBy(by)
-            .agg(F.count_if("_before").alias("count_before"),
-                 F.count_if(~F.col("_before")).alias("count_after"))
+    """``<by>, count_before, count_after, change`` over two versions of a table.
+
+    Files that both versions hold are read and counted once.
+    """
+    held = table.held_files([before, after])
+    in_files = table.read_files(held).groupBy("path", by).agg(F.count(F.lit(1)).alias("rows"))
+
+    def rows_at(version: int) -> F.Column:
+        return F.sum(F.when(F.array_contains("versions", version), F.col("rows")).otherwise(0))
+
+    versions = held.groupBy("path").agg(F.collect_set(F.col("version").cast("int")).alias("versions"))
+    return (in_files.join(versions, "path").groupBy(by)
+            .agg(rows_at(before).alias("count_before"), rows_at(after).alias("count_after"))
+            .where("count_before > 0 OR count_after > 0")
             .withColumn("change", F.col("count_after") - F.col("count_before")))
 
 

@@ -107,17 +107,18 @@ def small_file_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     table = VersionedTable(spark, f"{root}/small_file_orders", name="small_file_orders")
     first = table.write(rows)
     table.compact()
-    # One aggregate over the rows and both file lists, tagged by origin.
-    rows_now = table.read().select(F.lit("row").alias("tag"), "country", "order_date")
-    files = (table.live_files(first).select(F.lit("before").alias("tag"), "country", "order_date")
-             .unionByName(table.live_files().select(F.lit("after").alias("tag"), "country",
-                                                    "order_date")))
-    return rows_now.unionByName(files).agg(
-        F.count_if(F.col("tag") == "row").alias("orders"),
-        F.count_distinct(F.when(F.col("tag") == "row", F.struct("country", "order_date")))
-        .alias("partitions"),
-        F.count_if(F.col("tag") == "before").alias("files_before"),
-        F.count_if(F.col("tag") == "after").alias("files_after"))
+
+    def stored(version: int) -> DataFrame:
+        """The version's rows by file, found by listing the folders rather than in the table's log."""
+        return (table.read_files(table.live_files(version))
+                .groupBy("path", "country", "order_date").agg(F.count(F.lit(1)).alias("rows"))
+                .withColumn("after", F.lit(version != first)))
+
+    after = F.col("after")
+    return stored(first).unionByName(stored(table.latest_version())).agg(
+        F.sum(F.when(after, F.col("rows"))).alias("orders"),
+        F.count_distinct(F.when(after, F.struct("country", "order_date"))).alias("partitions"),
+        F.count_if(~after).alias("files_before"), F.count_if(after).alias("files_after"))
 
 
 RUNNER_COUNTRY_REPORT_SQL = """
@@ -364,9 +365,9 @@ def clustered_customer_lookup(spark: SparkSession, base_dir: str,
                               customer: str = "CUST99999999") -> DataFrame:
     """One customer's stored orders, read from the table clustered by customer_id.
 
-    The lookup reads only files whose recorded customer range holds the key.
+    Spark skips row groups by their smallest and largest customer and by their Bloom filter.
     """
     table = _base_table(spark, base_dir, "clustered_customer_lookup")
     table.zorder(["customer_id"])
-    return (table.lookup("customer_id", customer)
+    return (table.read().where(F.col("customer_id") == customer)
             .select("order_id", "order_timestamp", "country", "amount", "status"))

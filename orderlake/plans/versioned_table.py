@@ -46,6 +46,7 @@ from pyspark.sql import types as T
 from orderlake.functions.dates import utc_date
 from orderlake.operators.transforms import latest_per_key
 from orderlake.session import listing_parallelism, spread_small_writes
+from orderlake.sources.storage import LOOKUP_COLUMNS, bloom_filters
 
 def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
     """Schema of the file entries of a table with the given partition columns."""
@@ -55,8 +56,6 @@ def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
         + [T.StructField("path", T.StringType()),
            T.StructField("num_records", T.LongType()),
            T.StructField("size_bytes", T.LongType()),
-           T.StructField("min_values", T.MapType(T.StringType(), T.StringType())),
-           T.StructField("max_values", T.MapType(T.StringType(), T.StringType())),
            T.StructField("version", T.LongType()),
            T.StructField("commit", T.StringType())])
 
@@ -78,6 +77,8 @@ HISTORY_SCHEMA = T.StructType([
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 #: Small partitions that one task writes when a table is clustered.
 PARTITIONS_PER_WRITER = 256
+#: Share of file pairs with overlapping values above which a partition is clustered anew.
+MAX_OVERLAP = 0.5
 
 
 class _Replacement(NamedTuple):
@@ -112,13 +113,16 @@ def _aware(ts) -> dt.datetime:
 class VersionedTable:
     """A versioned order table partitioned by ``partition_by`` under ``root``.
 
-    No new file gets more than ``max_file_rows`` rows, if that is above zero.
+    No new file gets more than ``max_file_rows`` rows, if that is above zero.  Files
+    carry a Bloom filter on each of the ``lookup_columns`` they have, by which Spark
+    skips what can't hold a looked-up value.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None,
                  partition_by: Sequence[str] = ("country", "order_date"),
-                 max_file_rows: int = 0):
+                 max_file_rows: int = 0, lookup_columns: Sequence[str] = LOOKUP_COLUMNS):
         self.spark = spark
+        self.lookup_columns = list(lookup_columns)
         self.max_file_rows = max_file_rows
         self.root = root.rstrip("/")
         self.name = name or self.root.rsplit("/", 1)[-1]
@@ -127,6 +131,7 @@ class VersionedTable:
         self.files_root = f"{self.root}/_files"
         self.history_root = f"{self.root}/_history"
         self._own_commits: set[str] = set()
+        self._staged_commits: set[str] = set()
         self._log_cache: list | None = None
 
     # ------------------------------------------------------------------ log
@@ -180,26 +185,31 @@ class VersionedTable:
         """The table schema (data then partition columns, stored order) at a version."""
         return T.StructType.fromJson(json.loads(self._history_row(version)["schema_json"]))
 
-    def entries(self) -> DataFrame:
-        """File entries of committed versions."""
-        h = self._raw_history()
-        if h is None or not _exists(self.spark, self.files_root):
+    def entries(self, where: Column | None = None) -> DataFrame:
+        """File entries of committed versions, of partitions that meet ``where``."""
+        commits = [r["commit"] for r in self._log()]
+        if not commits or not _exists(self.spark, self.files_root):
             return self.spark.createDataFrame([], self._entry_schema())
-        e = self.spark.read.schema(self._entry_schema()).parquet(self.files_root)
-        return e.join(h.select("version", "commit"), ["version", "commit"], "left_semi")
+        # One id per version, each a folder: the scan opens no folder of a failed job.
+        found = (self.spark.read.schema(self._entry_schema()).parquet(self.files_root)
+                 .where(F.col("commit").isin(commits)))
+        return found if where is None else found.where(where)
+
+    def entry_intervals(self, where: Column | None = None) -> DataFrame:
+        """Entries with ``from_version`` and ``until_version`` (next replace, or NULL).
 
-    def entry_intervals(self) -> DataFrame:
-        """Entries with ``from_version`` and ``until_version`` (next replace, or NULL)."""
+        ``where``, a condition on the partition columns, comes before any work on entries.
+        """
         w = (Window.partitionBy(*self.partition_by).orderBy("version")
              .rangeBetween(1, Window.unboundedFollowing))
         nxt = F.min(F.when(F.col("action") == "replace", F.col("version"))).over(w)
-        return (self.entries().withColumn("until_version", nxt)
+        return (self.entries(where).withColumn("until_version", nxt)
                 .withColumnRenamed("version", "from_version"))
 
-    def live_files(self, version: int | None = None) -> DataFrame:
-        """Files of the snapshot at ``version`` (latest by default)."""
+    def live_files(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """Files of the snapshot at ``version`` (latest by default), of partitions that meet ``where``."""
         v = self._resolve(version)
-        iv = self.entry_intervals()
+        iv = self.entry_intervals(where)
         return iv.where((F.col("from_version") <= v)
                         & (F.col("until_version").isNull() | (F.col("until_version") > v))
                         & F.col("path").isNotNull())
@@ -248,14 +258,16 @@ class VersionedTable:
         uris = files.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("d")).distinct()
         return sorted(urllib.parse.unquote(r["d"]) for r in uris.collect())
 
-    def read(self, version: int | None = None, partitions: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, partitions: DataFrame | None = None,
+             where: Column | None = None) -> DataFrame:
         """The table as of ``version`` (latest by default), in that version's schema.
 
-        ``partitions`` (a DataFrame of partition keys) limits the read to those
-        partitions before any folder is listed.
+        ``partitions`` (a DataFrame of partition keys) and ``where`` (a condition on the
+        partition columns) limit the read to those partitions before any folder is
+        listed; ``where`` also spares the work of finding the files of all others.
         """
         v = self._resolve(version)
-        files = self.live_files(v)
+        files = self.live_files(v, where)
         if partitions is not None:
             files = files.join(partitions.select(*self.partition_by).distinct(),
                                self.partition_by, "left_semi")
@@ -359,6 +371,13 @@ class VersionedTable:
         latest = self.latest_version()
         return (0 if latest is None else latest + 1), uuid.uuid4().hex, latest
 
+    def _staged(self, rows: DataFrame, commit: str, name: str) -> DataFrame:
+        """Rows that a job uses several times, kept beside the table until it commits."""
+        path = f"{self.root}/_staging/commit={commit}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._staged_commits.add(commit)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _replace_entries(self, written: DataFrame, touched: DataFrame | None) -> "_Replacement":
         """Replace entries for written files; touched partitions that received
         no file are emptied (marker entries are added at commit time)."""
@@ -420,6 +439,10 @@ class VersionedTable:
         hist_schema = T.StructType(HISTORY_SCHEMA.fields[:-2])
         (self.spark.createDataFrame([row], hist_schema).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.history_root}/version={version}/commit={commit}"))
+        if commit in self._staged_commits:
+            # Written by this job; rows left here would outlive their erasure.
+            _delete_path(self.spark, f"{self.root}/_staging/commit={commit}", recursive=True)
+            self._staged_commits.remove(commit)
         return version
 
     def _next_timestamp(self, timestamp: dt.datetime | None) -> dt.datetime:
@@ -508,9 +531,7 @@ class VersionedTable:
         version, commit, latest = self._new_commit()
         # The touched partition keys are staged once as a small table, so the
         # scan that finds them is not repeated by the read and the entries.
-        staged = f"{self.root}/_staging/commit={commit}/touched"
-        touched.distinct().write.mode("errorifexists").parquet(staged)
-        touched = self.spark.read.schema(touched.schema).parquet(staged)
+        touched = self._staged(touched.distinct(), commit, "touched")
         if touched.isEmpty():
             # Nothing matches: the version is still recorded, with no file
             # changes, so a sequence of jobs keeps its version numbers.
@@ -598,8 +619,7 @@ class VersionedTable:
         """
         target = self._resolve(version)
         latest = self._resolve(None)
-        old = self.live_files(target).select(*self.partition_by, "path", "size_bytes",
-                                             "num_records", "min_values", "max_values")
+        old = self.live_files(target).select(*self.partition_by, "path", "size_bytes", "num_records")
         touched = self.live_files(latest).select(*self.partition_by).unionByName(
             old.select(*self.partition_by))
         entries = self._replace_entries(old, touched)
@@ -631,9 +651,7 @@ class VersionedTable:
                    .where(F.col("_stored_order").isNull()
                           | (F.col(order_by) > F.col("_stored_order"))))
         version, commit, latest = self._new_commit()
-        staged = f"{self.root}/_staging/commit={commit}"
-        winners.write.mode("errorifexists").parquet(f"{staged}/winners")
-        winners = self.spark.read.parquet(f"{staged}/winners")
+        winners = self._staged(winners, commit, "winners")
         touched = (winners.select(*self.partition_by)
                    .unionByName(winners.where(F.col("_stored_order").isNotNull())
                                 .select(*[F.col(f"_stored_{p}").alias(p)
@@ -724,47 +742,75 @@ class VersionedTable:
                             self.schema_at(latest), entries, timestamp=timestamp)
 
     def zorder(self, columns: Sequence[str] = ("customer_id",),
-               target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+               target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES, max_overlap: float = MAX_OVERLAP,
                timestamp: dt.datetime | None = None) -> int | None:
         """Clusters rows within each partition by ``columns`` (OPTIMIZE ZORDER BY).
 
-        Rows are range-partitioned on (partition keys, clustering key) into
-        ``ceil(table bytes / target)`` tasks, or more for a table of many small
-        partitions, and sorted within each, so every
+        Only partitions that gain from it are rewritten (see :meth:`unclustered`); the
+        version is recorded all the same.  Their rows are range-partitioned on
+        (partition keys, clustering key) into ``ceil(bytes / target)`` tasks, or more for
+        many small partitions, and sorted within each, so every
         output file covers a narrow, contiguous range of the key inside one
         partition.  With several columns the key is a Z-order value that
         interleaves the bits of each column's rank bucket.  No row moves
         between partitions.
         """
         latest = self._resolve(None)
-        rows = self.read(latest)
         params = {"predicate": "[]", "zOrderBy": json.dumps(list(columns), separators=(",", ":"))}
-        if not self._rows_at(latest):
-            version, commit, latest = self._new_commit()
+        version, commit, latest = self._new_commit()
+        chosen = self._staged(self.unclustered(columns, target_file_bytes, max_overlap), commit, "unclustered")
+        sizes = chosen.agg(F.sum("bytes"), F.count(F.lit(1)), F.sum("rows")).first()
+        if not sizes[1]:
             return self._commit(version, commit, latest, "OPTIMIZE", params,
                                 self.schema_at(latest), None, timestamp=timestamp)
-        sizes = self.live_files(latest).agg(
-            F.sum("size_bytes").alias("b"), F.count_distinct(*self.partition_by).alias("p")).first()
-        n = max(1, math.ceil((sizes["b"] or 0) / target_file_bytes),
-                math.ceil((sizes["p"] or 1) / PARTITIONS_PER_WRITER))
+        rows = self.read(latest, partitions=chosen)
+        n = max(math.ceil(sizes[0] / target_file_bytes), math.ceil(sizes[1] / PARTITIONS_PER_WRITER))
         cols = rows.columns
         if len(columns) == 1:
             keyed, key = rows, [F.col(columns[0])]
         else:
-            keyed, key = rows.withColumn(
-                "_z", zorder_key(rows, columns, self._rows_at(latest))), [F.col("_z")]
+            keyed, key = rows.withColumn("_z", zorder_key(rows, columns, sizes[2])), [F.col("_z")]
         parts = [F.col(p) for p in self.partition_by]
         # A row hash after the key lets the range split a hot key value (one
         # customer with a large share of a partition) over several tasks.
         spread = F.xxhash64(*[F.col(c) for c in cols])
         shaped = (keyed.repartitionByRange(n, *parts, *key, spread)
                   .sortWithinPartitions(*parts, *key).select(*cols))
-        version, commit, latest = self._new_commit()
-        written = self._write_shaped(shaped, commit, stats_columns=columns)
-        touched = self.live_files(latest).select(*self.partition_by)
-        entries = self._replace_entries(written, touched)
-        return self._commit(version, commit, latest, "OPTIMIZE", params,
-                            self.schema_at(latest), entries, timestamp=timestamp)
+        written = self._write_shaped(shaped, commit)
+        return self._commit(version, commit, latest, "OPTIMIZE", params, self.schema_at(latest),
+                            self._replace_entries(written, chosen), timestamp=timestamp)
+
+    def unclustered(self, columns: Sequence[str], target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+                    max_overlap: float = MAX_OVERLAP) -> DataFrame:
+        """Partitions that clustering by ``columns`` would help, with their ``bytes`` and ``rows``.
+
+        Those are partitions with a file of more than twice the target size, and
+        partitions of several files of which more than ``max_overlap`` of all pairs
+        overlap in their values.  Files that one column keeps apart don't overlap, so the
+        columns' shares are multiplied.  What one run by these columns has left is in
+        order.  If the table was last clustered by other columns, every partition of
+        several files counts.
+        """
+        files = self.live_files()
+        stats = files.groupBy(*self.partition_by).agg(
+            F.count(F.lit(1)).alias("files"), F.max("size_bytes").alias("largest"),
+            F.sum("size_bytes").alias("bytes"), F.sum("num_records").alias("rows"),
+            F.min("from_version").alias("oldest"), F.max("from_version").alias("newest"))
+        orders = {r["version"]: json.loads(r["operationParameters"].get("zOrderBy", "[]"))
+                  for r in self.history(["OPTIMIZE"]).collect()}
+        same = [version for version, order in orders.items() if order == list(columns)]
+        in_order = (F.col("oldest") == F.col("newest")) & F.col("newest").isin(same)
+        is_large, has_several = F.col("largest") > 2 * target_file_bytes, (F.col("files") > 1) & ~in_order
+        if next(filter(None, orders.values()), list(columns)) != list(columns):
+            chosen = stats.where(is_large | has_several)
+        else:
+            several = stats.where(has_several & ~is_large).select(*self.partition_by)
+            rows = self.read_files(files.join(several, self.partition_by, "left_semi"))
+            overlap = reduce(DataFrame.unionByName, [file_overlap(rows, self.partition_by, c) for c in columns])
+            mixed = (overlap.groupBy(*self.partition_by).agg(F.product("overlap").alias("overlap"))
+                     .where(F.col("overlap") > max_overlap).select(*self.partition_by, F.lit(True).alias("_mixed")))
+            chosen = stats.join(mixed, self.partition_by, "left").where(is_large | F.col("_mixed"))
+        return chosen.select(*self.partition_by, "bytes", "rows")
 
     def expire(self, retain_hours: float = 168, now: dt.datetime | None = None,
                dry_run: bool = True) -> DataFrame:
@@ -784,111 +830,61 @@ class VersionedTable:
         iv = self.entry_intervals().where(F.col("path").isNotNull())
         times = self._raw_history().select(F.col("version").alias("until_version"),
                                            F.col("timestamp").alias("superseded_at"))
+        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
         per_path = (iv.groupBy("path")
                     .agg(F.max("until_version").alias("until_version"),
                          F.count_if(F.col("until_version").isNull()).alias("open"),
                          F.max("size_bytes").alias("size_bytes"),
                          # A restore names earlier files again; the first entry wrote them.
                          F.min_by("commit", "from_version").alias("commit")))
-        expired = (per_path.where(F.col("open") == 0).join(times, "until_version")
-                   .where(F.col("superseded_at") < F.lit(cutoff))
+        is_expired = (F.col("open") == 0) & (F.col("superseded_at") < F.lit(cutoff))
+        expired = (per_path.join(times, "until_version", "left").withColumn("folder", folder)
+                   # Files of a job's partition folder share one lifetime, so a folder
+                   # whose files are all expired goes in one call instead of one per file.
+                   .withColumn("whole", F.min(F.coalesce(is_expired, F.lit(False)))
+                               .over(Window.partitionBy("folder")))
+                   .where(is_expired)
                    .select("path", F.col("until_version").alias("removed_version"),
-                           F.col("superseded_at").alias("removed_at"), "size_bytes", "commit"))
+                           F.col("superseded_at").alias("removed_at"), "size_bytes",
+                           F.col("commit").isin(sorted(self._own_commits)).alias("own"),
+                           F.when(F.col("whole"), F.col("folder")).otherwise(F.col("path")).alias("target")))
         if dry_run:
-            return expired.drop("commit")
+            return expired.drop("own", "target")
 
-        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-        expired = expired.withColumn("folder", folder)
-        # Files of a job's partition folder share one lifetime, so a folder
-        # whose files are all expired goes in one call instead of one per file.
-        whole = (iv.select("path").distinct().withColumn("folder", folder)
-                 .groupBy("folder").agg(F.count(F.lit(1)).alias("files"))
-                 .join(expired.groupBy("folder").agg(F.count(F.lit(1)).alias("gone")), "folder")
-                 .where(F.col("files") == F.col("gone")).select("folder"))
-        whole_folders = {r["folder"] for r in whole.collect()}
-        listed = expired.collect()
-        own = [r for r in listed if r["commit"] in self._own_commits]
         version, commit, latest = self._new_commit()
-        retained = max([int(r["removed_version"]) for r in own], default=None)
+        # The list is written down first: after the commit it would come out different.
+        listed = f"{self.root}/_expired/commit={commit}"
+        expired.write.mode("errorifexists").parquet(listed)
+        expired = self.spark.read.schema(expired.schema).parquet(listed)
+        own = expired.where("own")
         self._commit(version, commit, latest, "VACUUM",
                      {"retentionHours": str(retain_hours), "dryRun": "false"},
-                     self.schema_at(latest), None, timestamp=now, retained_from=retained)
-        deleted: set[str] = set()
-        removed_folders: set[str] = set()
-        for r in own:
-            if r["folder"] in whole_folders:
-                if r["folder"] not in removed_folders:
-                    _delete_path(self.spark, urllib.parse.unquote(r["folder"]), recursive=True)
-                    removed_folders.add(r["folder"])
-                deleted.add(r["path"])
-            elif _delete_path(self.spark, urllib.parse.unquote(r["path"])):
-                deleted.add(r["path"])
-        report = [(r["path"], r["removed_version"], r["removed_at"], r["size_bytes"],
-                   r["path"] in deleted) for r in listed]
-        return self.spark.createDataFrame(
-            report, "path string, removed_version long, removed_at timestamp, "
-                    "size_bytes long, deleted boolean")
-
-    def _write_shaped(self, rows: DataFrame, commit: str,
-                      stats_columns: Sequence[str] = ()) -> DataFrame:
+                     self.schema_at(latest), None, timestamp=now,
+                     retained_from=own.agg(F.max("removed_version")).first()[0])
+        # The driver holds one part of the list at a time, and the names it could not delete.
+        kept = [row.target for row in own.select("target").distinct().toLocalIterator()
+                if not _delete_path(self.spark, urllib.parse.unquote(row.target), recursive=True)]
+        return (expired.withColumn("deleted", F.col("own") & ~F.col("target").isin(kept))
+                .drop("own", "target"))
+
+    def _write_shaped(self, rows: DataFrame, commit: str) -> DataFrame:
         """Writes rows already distributed by the caller into a new commit folder.
 
-        Returns one entry per new file with its record count and, for
-        ``stats_columns`` (string columns), the smallest and largest value in
-        the file, which lets lookups skip files without opening them.
+        Returns one entry per new file with its record count.
         """
         out = f"{self.data_root}/commit={commit}"
         with spread_small_writes(self.spark):
             (rows.write.mode("errorifexists").partitionBy(*self.partition_by)
-             .option("maxRecordsPerFile", self.max_file_rows).parquet(out))
+             .option("maxRecordsPerFile", self.max_file_rows)
+             .options(**bloom_filters(rows, self.lookup_columns)).parquet(out))
         self._own_commits.add(commit)
-        stats = [c for c in stats_columns
-                 if isinstance(rows.schema[c].dataType, T.StringType)]
-        read_cols = rows.select(*self.partition_by, *stats).schema
         with listing_parallelism(self.spark):
-            files = self.spark.read.schema(read_cols).parquet(out)
-        aggs = [F.count(F.lit(1)).alias("num_records")]
-        aggs += [F.min(c).alias(f"_min_{c}") for c in stats]
-        aggs += [F.max(c).alias(f"_max_{c}") for c in stats]
-        per_file = (files.select(*self.partition_by, *stats,
-                                 F.col("_metadata.file_path").alias("path"),
+            files = self.spark.read.schema(rows.select(*self.partition_by).schema).parquet(out)
+        per_file = (files.select(*self.partition_by, F.col("_metadata.file_path").alias("path"),
                                  F.col("_metadata.file_size").alias("size_bytes"))
-                    .groupBy(*self.partition_by, "path", "size_bytes").agg(*aggs))
-        per_file = self._with_empty_text(per_file)
-        no_stats = F.lit(None).cast("map<string,string>")
-
-        def bounds(kind: str) -> Column:
-            if not stats:
-                return no_stats
-            return F.create_map(*[x for c in stats for x in (F.lit(c), F.col(f"_{kind}_{c}"))])
-
-        return per_file.select(*self.partition_by, "path", "size_bytes", "num_records",
-                               bounds("min").alias("min_values"),
-                               bounds("max").alias("max_values"))
-
-    def files_for(self, version: int | None = None, equals: Mapping[str, str] | None = None,
-                  partitions: DataFrame | None = None) -> DataFrame:
-        """Live files that may hold rows with ``column == value`` for each item of ``equals``.
-
-        A file is skipped only when its recorded range for the column excludes
-        the value; files without statistics are always kept.
-        """
-        files = self.live_files(version)
-        if partitions is not None:
-            files = files.join(partitions.select(*self.partition_by).distinct(),
-                               self.partition_by, "left_semi")
-        for column, value in (equals or {}).items():
-            lo, hi = F.col("min_values")[column], F.col("max_values")[column]
-            files = files.where(lo.isNull() | hi.isNull()
-                                | ((lo <= F.lit(value)) & (F.lit(value) <= hi)))
-        return files
-
-    def lookup(self, column: str, value: str, version: int | None = None) -> DataFrame:
-        """Rows with ``column == value``, reading only files whose range holds it."""
-        v = self._resolve(version)
-        paths = sorted(urllib.parse.unquote(r["path"]) for r in
-                       self.files_for(v, {column: value}).select("path").collect())
-        return self._read_folders(paths, self.schema_at(v)).where(F.col(column) == value)
+                    .groupBy(*self.partition_by, "path", "size_bytes")
+                    .agg(F.count(F.lit(1)).alias("num_records")))
+        return self._with_empty_text(per_file)
 
     def count_rows(self, version: int | None = None,
                    partition_filter: Column | None = None) -> DataFrame:
@@ -898,9 +894,7 @@ class VersionedTable:
         count restricted by a filter on the partition columns, needs no data
         file to be opened.
         """
-        files = self.live_files(version)
-        if partition_filter is not None:
-            files = files.where(partition_filter)
+        files = self.live_files(version, partition_filter)
         return files.agg(F.coalesce(F.sum("num_records"), F.lit(0)).cast("long")
                          .alias("total_orders"))
 
@@ -939,6 +933,26 @@ class VersionedTable:
         return view
 
 
+def file_overlap(rows: DataFrame, partition_by: Sequence[str], column: str) -> DataFrame:
+    """Per partition the share ``overlap`` of pairs of files that have a value range in common.
+
+    ``rows`` have their file's ``path``.  Each file opens at its smallest value and
+    closes after its largest; it overlaps the files that are open when it opens.
+    """
+    ends = (rows.where(F.col(column).isNotNull()).groupBy(*partition_by, "path")
+            .agg(F.min(column).alias("least"), F.max(column).alias("most"))
+            .select(*partition_by, F.explode(F.array(
+                F.struct(F.col("least").alias("value"), F.lit(1).alias("step")),
+                F.struct(F.col("most").alias("value"), F.lit(-1).alias("step")))).alias("end"))
+            .select(*partition_by, "end.*"))
+    so_far = (Window.partitionBy(*partition_by).orderBy("value", F.desc("step"))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    n = F.count_if(F.col("step") == 1)
+    return (ends.withColumn("open", F.sum("step").over(so_far)).groupBy(*partition_by)
+            .agg((F.sum(F.when(F.col("step") == 1, F.col("open") - 1)) * 2 / F.nullif(n * (n - 1), F.lit(0)))
+                 .alias("overlap")))
+
+
 def refuse_null(columns: Sequence[str]) -> Column:
     """True for every row; a NULL in one of the columns ends the job and names the column."""
     checks = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"NULL value in required column {c}"))
@@ -985,6 +999,9 @@ def zorder_key(df: DataFrame, columns: Sequence[str], rows: int, bits: int = 8,
     Bucket bounds come from a sample of about ``sample_rows`` of all ``rows``,
     spread over the whole table, not from a global sort.
     """
+    def rank(column: str, bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda bound: bound <= F.col(column)))
+
     buckets = []
     n = 2 ** bits
     for c in columns:
@@ -994,7 +1011,7 @@ def zorder_key(df: DataFrame, columns: Sequence[str], rows: int, bits: int = 8,
         bounds = sorted({sample[(i * len(sample)) // n] for i in range(1, n)}) if sample else []
         arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast(
             T.ArrayType(df.schema[c].dataType))
-        buckets.append(F.size(F.filter(arr, lambda b, c=c: b <= F.col(c))))
+        buckets.append(rank(c, arr))
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for j, b in enumerate(buckets):

@@ -67,9 +67,14 @@ def quarantine_report(drops: DataFrame) -> DataFrame:
 
 
 def utc_timestamp(text: Column) -> Column:
-    """ISO-8601 text to a timestamp: offsets honoured, no zone read as UTC, a date as its start."""
+    """ISO-8601 text to a timestamp: offsets honoured, no zone read as UTC, a date as its start.
+
+    Seconds and the minutes of an offset may be missing and count as zero.
+    """
     t = F.trim(text)
     t = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
+    t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})(?![:\d])", "$1:00")
+    t = F.regexp_replace(t, r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
     has_zone = t.rlike(r"(Z|z|[+-]\d{2}:?\d{2})$")
     return F.try_to_timestamp(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))))
 

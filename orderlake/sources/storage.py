@@ -17,11 +17,31 @@ from pyspark.errors import AnalysisException
 from orderlake.session import listing_parallelism, spread_small_writes
 
 
-def write_partitioned(df: DataFrame, path: str,
-                      by: Sequence[str] = ("country", "order_date")) -> str:
+#: Columns by whose single values orders are looked up.
+LOOKUP_COLUMNS = ("customer_id",)
+
+
+def bloom_filters(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Writer options that give each Parquet row group a Bloom filter on these columns.
+
+    Spark's reader then skips row groups that can't hold a value it is asked for, also
+    where the value lies between the smallest and the largest.  A filter is as large as
+    its row group needs: the writer keeps filters of halving sizes and stores the
+    smallest that does.  Columns that ``df`` lacks are left out.
+    """
+    columns = [c for c in columns if c in df.columns]
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+    if columns:
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    return options | {f"parquet.bloom.filter.candidates.number#{c}": "14" for c in columns}
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("country", "order_date"),
+                      lookup_columns: Sequence[str] = LOOKUP_COLUMNS) -> str:
     """Creates a new partitioned Parquet table at ``path`` (which must not exist)."""
     with spread_small_writes(df.sparkSession):
-        df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+        (df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by)
+         .options(**bloom_filters(df, lookup_columns)).parquet(path))
     return path
 
 
@@ -49,16 +69,9 @@ def register_table(spark: SparkSession, name: str, path: str, schema,
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     try:
         spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        # A catalog without partition management lists the folders on read.
-        pass
+    except AnalysisException as error:
+        # Such a table's folders are listed on read.  Any other error would leave it looking empty.
+        if error.getCondition() != "NOT_A_PARTITIONED_TABLE":
+            raise
     return name
 
-
-def count_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files of a stored table, found by listing it: ``files, bytes``."""
-    with listing_parallelism(spark):
-        df = spark.read.parquet(path)
-    return (df.select(F.col("_metadata.file_path").alias("p"),
-                      F.col("_metadata.file_size").alias("s")).distinct()
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("s").alias("bytes")))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import CURRENCY_BY_COUNTRY
@@ -111,3 +113,20 @@ def test_read_orders_json_files(spark, tmp_path):
     assert len(rows) == 3 and df.columns[0] == "order_id" and "coupon_code" not in df.columns
     assert rows["ORD1"]["amount"] == 2500.0
     assert rows["ORD3"]["order_timestamp"].replace(tzinfo=None) == dt.datetime(2024, 1, 16, 17, 30)
+
+
+@pytest.mark.parametrize("text,utc", [
+    ("2024-01-02T03:04Z", (3, 4, 0)), ("2024-01-02T03:04", (3, 4, 0)), ("2024-01-02 03:04", (3, 4, 0)),
+    ("2024-01-02T03:04+00", (3, 4, 0)), ("2024-01-02T13:04+05:30", (7, 34, 0)), ("2024-01-02T13:04:05+05", (8, 4, 5)),
+    ("2024-01-02T03:04:05-0330", (6, 34, 5)), ("2024-01-02T03:04:05.250Z", (3, 4, 5, 250000)), ("2024-01-02", (0, 0)),
+    ("2024-01-02T03", None), ("soon", None), ("", None)])
+def test_iso_times_of_partner_files(spark, text, utc):
+    """One made-up order per time, read by the ingest, the strict load and the file reader alike."""
+    order = {"order_id": "ORD1", "order_timestamp": text, "customer_id": "C1", "country": "US", "amount": 1.0,
+             "currency": "USD", "status": "PAID"}
+    drops = spark.createDataFrame([(1, json.dumps([order]))], "drop_id long, body string")
+    got = json_drops.order_rows(drops).select(F.date_format("order_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    assert got == (utc and dt.datetime(2024, 1, 2, *utc).isoformat(" ", "microseconds"))
+    reasons = json_drops.with_refusal_reasons(drops).first()["reasons"]
+    # A date alone has no time, which a strict load asks for.
+    assert reasons == ([] if utc and "03:04" in text or "13:04" in text else ["wrong_type"])

@@ -52,3 +52,18 @@ def test_old_versions_keep_their_schema(table):
     assert "payment_method" not in table.read(2).columns
     assert "payment_method" in table.read(3).columns
     assert table.read(3).where(F.col("payment_method").isNotNull()).count() > 0
+
+
+@pytest.mark.parametrize("before,after", [(0, 5), (5, 7), (3, 3)])
+def test_compared_versions_match_their_rows(table, before, after):
+    """Versions 5 and 7 share files, which are read once."""
+    got = {r["status"]: (r["count_before"], r["count_after"], r["change"])
+           for r in lifecycle.compare_table_versions(table, before, after).collect()}
+    then, now = ({r["status"]: r["count"] for r in table.read(v).groupBy("status").count().collect()}
+                 for v in (before, after))
+    assert got == {s: (then.get(s, 0), now.get(s, 0), now.get(s, 0) - then.get(s, 0)) for s in then | now}
+
+
+def test_compare_versions_job_matches_reference_sql(spark, small_dir):
+    got = lifecycle.compare_versions(spark, small_dir).collect()
+    assert normalized(got) == normalized(duck_views(small_dir).execute(lifecycle.COMPARE_VERSIONS_SQL).fetchall())

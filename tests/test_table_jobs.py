@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from orderlake.plans import table_jobs
+from orderlake.functions.rules import no_null_base
+from orderlake.plans import feed_reports, table_jobs
 from orderlake.plans.versioned_table import VersionedTable
 from orderlake.session import read_table
-from orderlake.functions.rules import no_null_base
+from orderlake.sources.orders import BASE_NAMES
+from orderlake.sources.storage import register_table, write_partitioned
+from tests.conftest import normalized
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +80,46 @@ def test_clustered_lookup_matches_reference_sql(spark, small_dir):
     got = table_jobs.clustered_customer_lookup(spark, small_dir).collect()
     expected = duck_views(small_dir).execute(table_jobs.CLUSTERED_CUSTOMER_LOOKUP_SQL).fetchall()
     assert got and normalized(got) == normalized(expected)
+
+
+def test_ingest_names_the_column_with_a_null_and_takes_clean_orders(spark, small_dir, tmp_root):
+    with pytest.raises(PySparkException, match="NULL value in required column"):
+        table_jobs.ingest_orders(spark, small_dir).collect()
+    clean = read_table(spark, small_dir, "order_feed").where(no_null_base())
+    clean.write.parquet(f"{tmp_root}/order_feed.parquet")
+    got = table_jobs.ingest_orders(spark, tmp_root)
+    assert got.columns == BASE_NAMES
+    assert normalized(got.collect()) == normalized(clean.select(*BASE_NAMES).collect())
+
+
+def test_latest_record_of_each_order(spark, data_root):
+    """Each row is one of its order's newest rows, whole."""
+    for folder in ("sf0.001", "odd"):
+        feed = read_table(spark, f"{data_root}/{folder}", "order_feed")
+        newest: dict = {}
+        for row in feed.where("order_id IS NOT NULL").collect():
+            others = newest.get(row.order_id)
+            if not others or row.ingested_at > others[0].ingested_at:
+                newest[row.order_id] = [row]
+            elif row.ingested_at == others[0].ingested_at:
+                others.append(row)
+        got = feed_reports.dedupe_latest_orders(spark, f"{data_root}/{folder}").select(*feed.columns).collect()
+        assert len(got) == len(newest) and all(row in newest[row.order_id] for row in got)
+
+
+def test_small_files_are_counted_where_they_are_stored(spark, small_dir):
+    assert [tuple(r) for r in table_jobs.small_file_compaction(spark, small_dir).collect()] == [(100, 100, 100, 100)]
+
+
+def test_registering_a_table_hides_no_catalog_error(spark, small_dir, tmp_root, monkeypatch):
+    rows = read_table(spark, small_dir, "order_feed").limit(5).withColumn("order_date", F.current_date())
+    path = write_partitioned(rows.where("country IS NOT NULL"), f"{tmp_root}/t")
+    name = register_table(spark, "plain_orders", path, rows.schema)
+    assert spark.table(name).count() == spark.read.parquet(path).count()
+
+    def refuse(_):
+        return spark.table("no_such_table")
+
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", lambda _, table: refuse(table))
+    with pytest.raises(AnalysisException, match="no_such_table"):
+        register_table(spark, "other_orders", path, rows.schema)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import urllib.parse
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans.versioned_table import TableError, VersionedTable
+from orderlake.plans.versioned_table import TableError, VersionedTable, file_overlap
 from orderlake.operators import table_log
 from tests.conftest import normalized
 
@@ -190,20 +191,103 @@ def test_counts_from_the_log_equal_data_counts(spark, tmp_root):
     assert t.count_rows(0).first()[0] == len(ROWS)
 
 
-def test_lookup_skips_files_by_recorded_ranges(spark, tmp_root):
-    rows = [(f"o{i}", f"c{i:04d}", "US", float(i), "PAID", D1) for i in range(400)]
-    t = _table(spark, tmp_root, rows)
-    assert t.files_for(equals={"customer_id": "c0123"}).count() == 1   # no statistics yet
-    t.zorder(["customer_id"], target_file_bytes=2000)
-    total = t.live_files().count()
-    candidates = t.files_for(equals={"customer_id": "c0123"}).count()
-    assert total > 1 and candidates == 1
-    got = t.lookup("customer_id", "c0123").collect()
-    assert [r["order_id"] for r in got] == ["o123"]
-    assert t.lookup("customer_id", "nobody").count() == 0
-    t.restore(0)
-    t.restore(1)
-    assert t.files_for(equals={"customer_id": "c0123"}).count() == 1
+def _scanned_rows(df) -> int:
+    """Rows that the scan of a simple query handed on."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
+def test_customer_lookup_skips_row_groups_by_bloom_filter(spark, tmp_root):
+    """The absent customer lies between the others, so smallest and largest values don't tell."""
+    orders = spark.range(150_000).select(
+        F.format_string("o%d", "id").alias("order_id"), F.format_string("c%08d", F.col("id") * 2).alias("customer_id"),
+        F.lit("US").alias("country"), F.lit(1.0).alias("amount"), F.lit("PAID").alias("status"),
+        F.lit(D1).alias("order_date")).coalesce(1)
+    for columns, scanned in ((["customer_id"], False), ([], True)):
+        t = VersionedTable(spark, f"{tmp_root}/{len(columns)}", lookup_columns=columns)
+        t.write(orders)
+        absent = t.read().where(F.col("customer_id") == "c00000043")
+        assert (_scanned_rows(absent) > 0) == scanned and absent.count() == 0
+        assert t.read().where(F.col("customer_id") == "c00000044").count() == 1
+
+
+def _many(spark, first: int, n: int = 400, country: str = "US"):
+    # Neighbouring numbers lie in different files at first.
+    return spark.createDataFrame([(f"o{i}", f"c{i * 37 % 1000:04d}", country, float(i * 53 % 1000), "PAID", D1)
+                                  for i in range(first, first + n)], DDL)
+
+
+def _fragmented(spark, root) -> VersionedTable:
+    """Three files of mixed customers in one partition, and one file in another."""
+    t = VersionedTable(spark, root)
+    t.write(_many(spark, 0).unionByName(_many(spark, 0, country="DE")))
+    t.append(_many(spark, 400))
+    t.append(_many(spark, 800))
+    return t
+
+
+def test_clustering_rewrites_only_partitions_with_mixed_files(spark, tmp_root):
+    t = _fragmented(spark, f"{tmp_root}/t")
+    before = _rows(t.read())
+    assert [(r.country, r.rows) for r in t.unclustered(["customer_id"]).collect()] == [("US", 1200)]
+    version = t.zorder(["customer_id"], target_file_bytes=4000)
+    written = t.live_files().where(F.col("from_version") == version)
+    assert {r.country for r in written.collect()} == {"US"} and written.count() > 1
+    assert _rows(t.read()) == before
+    ranges = sorted(tuple(r) for r in t.read_files(written).groupBy("path").agg(
+        F.min("customer_id").alias("least"), F.max("customer_id").alias("most")).drop("path").collect())
+    assert all(most <= least for (_, most), (least, _) in zip(ranges, ranges[1:]))
+    # All is in order now: the next run is recorded and rewrites nothing.
+    version = t.zorder(["customer_id"], target_file_bytes=4000)
+    assert t.live_files().where(F.col("from_version") == version).count() == 0
+    # Other columns ask for another order.
+    assert [r.country for r in t.unclustered(["amount"]).collect()] == ["US"]
+
+
+def test_clustering_by_two_columns_narrows_both(spark, tmp_root):
+    t = _fragmented(spark, f"{tmp_root}/t")
+    before = _rows(t.read())
+    t.zorder(["customer_id", "amount"], target_file_bytes=2000)
+    assert _rows(t.read()) == before
+    rows = t.read_files(t.live_files().where("country = 'US'"))
+    assert rows.select("path").distinct().count() >= 4
+    for column in ("customer_id", "amount"):
+        assert file_overlap(rows, t.partition_by, column).first().overlap < 0.9
+    version = t.zorder(["customer_id", "amount"], target_file_bytes=10**6)
+    assert t.live_files().where(F.col("from_version") == version).count() == 0
+
+
+def test_file_overlap_counts_pairs(spark):
+    """Against a comparison of all pairs; a shared end counts, a file without values doesn't."""
+    files = {"a": (1, 5), "b": (5, 7), "c": (6, 9), "d": (10, 10), "e": (None, None), "f": (0, 8)}
+    rows = spark.createDataFrame([("US", path, v) for path, ends in files.items() for v in ends],
+                                 "country string, path string, v int")
+    known = [ends for ends in files.values() if ends[0] is not None]
+    pairs = [(x, y) for i, x in enumerate(known) for y in known[:i]]
+    share = sum(x[0] <= y[1] and y[0] <= x[1] for x, y in pairs) / len(pairs)
+    assert [tuple(r) for r in file_overlap(rows, ["country"], "v").collect()] == [("US", share)]
+
+
+def test_partition_read_leaves_other_partitions_out_before_resolving(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    t.update(F.col("country") == "US", {"status": F.lit("SENT")})
+    one = (F.col("country") == "US") & (F.col("order_date") == F.lit(D1))
+    assert _rows(t.read(where=one)) == _rows(t.read().where(one)) != []
+    assert t.read(0, where=F.lit(False)).count() == 0
+    plan = t.live_files(where=one)._jdf.queryExecution().optimizedPlan().toString()
+    window, condition = plan.index("Window"), plan.index("(country")
+    assert condition > window, "the condition must lie below the window"
+
+
+def test_merge_leaves_no_staged_rows(spark, tmp_root):
+    """A customer erased later must not live on beside the table."""
+    t = VersionedTable(spark, f"{tmp_root}/t")
+    for customer in ("c1", "c2"):
+        t.merge_latest(spark.createDataFrame([("o1", customer, "US", 1.0, "PAID", D1, customer)],
+                                             DDL + ", ingested_at string"))
+    assert t.read().first()["customer_id"] == "c2"
+    assert not [f for f in Path(tmp_root).rglob("*.parquet") if "_staging" in str(f)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
