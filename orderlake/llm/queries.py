@@ -44,7 +44,8 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and random strings."""
-    found = secret_scan.find_secrets(_documents(spark, base_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    ranks = [tokenizer_file(name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")]
+    found = secret_scan.find_secrets(_documents(spark, base_dir), ranks)
     base = F.filter("secrets", lambda s: s["kind"] != "random")
 
     def span(s: Column) -> Column:
