@@ -13,8 +13,14 @@ answer is what follows the last question mark, or else the last sentence, or els
 the second half.  A question or answer so short that one edit would lose it is
 judged together with the other.
 
+Few words stand in order in many texts by chance.  An item of fewer than
+``SHORTEST_EDITED`` words must therefore stand word for word, and one of fewer than
+``SHORTEST_PART`` also as sentences or lines of its own.
+
 Words are letters, digits and all characters beyond ASCII, in lower case.  Items
-and documents without words are never found.
+and documents without words are never found.  Long texts are searched whole, in
+passages.  Repeated documents and items are found each, and columns other than ids and
+texts are ignored.
 """
 
 import re
@@ -22,24 +28,30 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import per_document, staged, text_function
+from orderlake.llm.license_scan import places
 
 LEAST_OVERLAP = 0.8
 #: A shorter question or answer can't lose a word and keep ``LEAST_OVERLAP``.
 SHORTEST_PART = 5
+#: A shorter item counts only where it stands unedited.
+SHORTEST_EDITED = 12
 LEAST_SCORE = 0.6
-#: Items that one index holds; more are searched in several indexes, one after another.
+#: Items and their characters that one index holds; more are searched in several indexes, one after another.
 INDEX_ITEMS = 20_000
+INDEX_CHARACTERS = 4_000_000
 BLOCK_ITEMS = 16
 #: Scores of passages for items that are held in memory at a time.
 SCORES_AT_ONCE = 1_000_000
 K1, B = 1.2, 0.75
 
+SENTENCE_END = re.compile(r"[.!?\n]+")
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 
@@ -88,6 +100,8 @@ class Item:
     item_id: object
     parts: list[Part]
     width: int
+    #: The words of an item that is too short to be found edited.
+    verbatim: list[bytes] | None
 
 
 @dataclass
@@ -145,7 +159,8 @@ def build_index(rows: list[tuple[object, str | None]], least_score: float = LEAS
         least = min(least_score * whole, sum(kept)) * (1 - 1e-9)
         for w, weight in weights.items():
             found[vocabulary[w]].append((number, weight / least))
-        items.append(Item(item_id, [Part.of(part) for part in parts_to_find(text)], len(body)))
+        items.append(Item(item_id, [Part.of(part) for part in parts_to_find(text)], len(body),
+                          body if len(body) < SHORTEST_EDITED else None))
     postings, blocks = [], []
     for i in range(len(vocabulary)):
         number, weight = (np.array(x) for x in zip(*found[i]))
@@ -218,6 +233,15 @@ def overlap(item: Item, passage: list[bytes], least: float) -> float:
     return total / item.width
 
 
+def stands_verbatim(item: list[bytes], body: list[bytes], text: str) -> bool:
+    """Whether a short item's words stand one after another in a text, whose words are ``body``."""
+    found = places(body, item)
+    if found and len(item) < SHORTEST_PART:
+        cuts = set(accumulate((len(words(sentence)) for sentence in SENTENCE_END.split(text)), initial=0))
+        found = [at for at in found if at in cuts and at + len(item) in cuts]
+    return bool(found)
+
+
 def _searcher(index: Index, least_overlap: float):
     number, stride = index.vocabulary.get, index.stride
 
@@ -232,11 +256,14 @@ def _searcher(index: Index, least_overlap: float):
         passage, terms = np.divmod(np.unique(np.concatenate([later, earlier])), len(index.most))
         found: dict[int, float] = {}
         for start, i in zip(*(x.tolist() for x in retrieve(index, passage, terms))):
-            share = overlap(index.items[i], body[start * stride:(start + 2) * stride], least_overlap)
-            if share:
-                found[i] = max(share, found.get(i, 0.0))
+            item = index.items[i]
+            if item.verbatim:
+                share = found[i] if i in found else float(stands_verbatim(item.verbatim, body, text))
+            else:
+                share = overlap(item, body[start * stride:(start + 2) * stride], least_overlap)
+            found[i] = max(share, found.get(i, 0.0))
         return ([{"item_id": index.items[i].item_id, "overlap": share}
-                 for i, share in sorted(found.items())],)
+                 for i, share in sorted(found.items()) if share],)
 
     return lambda texts: [search(text) for text in texts]
 
@@ -246,14 +273,15 @@ def item_searches(items: DataFrame, least_score: float = LEAST_SCORE,
                   index_items: int = INDEX_ITEMS) -> Iterator[Callable[[Column], Column]]:
     """Column functions from a text to the items (``item_id``, ``overlap``) in it.
 
-    The items come to the driver ``index_items`` at a time, and each part gives one
-    function.  A part is collected when its function is asked for, so write the
+    The items come to the driver ``index_items`` or ``INDEX_CHARACTERS`` at a time, and each
+    part gives one function.  A part is collected when its function is asked for, so write the
     results of one before taking the next.  Which items are found doesn't depend on
     the parts: word rarity, counted in each, only decides what is compared in vain.
     """
     item_type = items.schema["item_id"].dataType.simpleString()
     items = items.select("item_id", "text")
-    parts = max(1, -(-items.count() // index_items))
+    n_items, characters = items.agg(F.count("*"), F.sum(F.char_length("text"))).head()
+    parts = max(1, -(-n_items // index_items), -(-(characters or 0) // INDEX_CHARACTERS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     returns = f"items array<struct<item_id:{item_type},overlap:double>>"
     for k in range(parts):
