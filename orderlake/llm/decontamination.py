@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import per_document, staged, text_function
-from orderlake.llm.license_scan import places
+from orderlake.llm.word_order import Part, in_order, places
 
 LEAST_OVERLAP = 0.8
 #: A shorter question or answer can't lose a word and keep ``LEAST_OVERLAP``.
@@ -80,21 +80,6 @@ def parts_to_find(text: str) -> list[list[bytes]]:
     return [question, answer]
 
 
-@dataclass
-class Part:
-    """The places of each word, as bits, and how many words there are."""
-
-    places: dict[bytes, int]
-    width: int
-
-    @classmethod
-    def of(cls, part: list[bytes]) -> "Part":
-        places = defaultdict(int)
-        for i, word in enumerate(part):
-            places[word] |= 1 << i
-        return cls(dict(places), len(part))
-
-
 @dataclass
 class Item:
     item_id: object
@@ -202,19 +187,6 @@ def retrieve(index: Index, passage: np.ndarray, terms: np.ndarray) -> tuple[np.n
     return tuple(np.concatenate(found, axis=1))
 
 
-def in_order(part: Part, passage: list[bytes]) -> int:
-    """How many words of a part stand in a passage in the same order.
-
-    The longest common subsequence, with one bit for each word of the part.
-    """
-    whole = missing = (1 << part.width) - 1
-    for word in passage:
-        if places := part.places.get(word):
-            hit = missing & places
-            missing = (missing + hit | missing - hit) & whole
-    return part.width - missing.bit_count()
-
-
 def overlap(item: Item, passage: list[bytes], least: float) -> float:
     """The share of the item's words in a passage; 0 if less than ``least`` of a part is there.
 

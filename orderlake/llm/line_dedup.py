@@ -118,6 +118,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_documents: int
     ``keep_first``, the first of them by document and position stays.  Other
     columns of ``docs`` come along if named in ``carry``.
     """
-    docs = docs.select("doc_id", "text", *carry)
+    # In one column, so that their names can't meet those of the steps below.
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select("doc_id", "text", *carried)
     lines = staged(spark, line_rows(docs), "line-hashes")
-    return apply_bitmaps(docs, bitmaps(repeated_lines(lines, min_documents, keep_first)))
+    found = apply_bitmaps(docs, bitmaps(repeated_lines(lines, min_documents, keep_first)))
+    return found.select("*", "carried.*").drop("carried") if carry else found
