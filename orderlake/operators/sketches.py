@@ -38,12 +38,3 @@ def approx_daily_customers(df: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame
     df = with_utc_order_date(df.where(F.col("order_timestamp").isNotNull()))
     return df.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"),
                                         _estimate("customer_id", lg_k).alias("customers_estimate"))
-
-
-def customer_sketches(df: DataFrame, by: list[str], lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Stored sketches per group, to be merged later with ``hll_union_agg``.
-
-    Lets a dashboard keep one sketch per day and combine any range of days
-    without rescanning the orders.
-    """
-    return df.groupBy(*by).agg(F.hll_sketch_agg(_sketched("customer_id"), lg_k).alias("customers_sketch"))
