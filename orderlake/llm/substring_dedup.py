@@ -5,22 +5,26 @@ strings in it.  Equal windows have equal anchors, so only windows whose anchor
 occurs elsewhere can repeat.  Neighbouring windows with one anchor form a
 segment, and a segment that stands elsewhere as a whole is repeated throughout.
 
-The other segments of such an anchor are compared by building the joint
-Burrows-Wheeler order of their suffixes.  All segments start out interleaved in
-one block; each round reads the two bytes before every suffix, which are the
-transform of the current order, and refines the interleave by them.  Suffixes in
-one block then share a prefix two bytes longer.  A suffix alone in its block has
-no partner and drops out; blocks left after 100 rounds are the repeated windows.
-
-An anchor with very many different segments, such as the edge of a passage that
-a third of all documents quote, isn't gathered: its windows are counted by two
-64-bit hashes instead.
+The other segments are compared, in the order of their anchors, by the
+Burrows-Wheeler transforms of shards of about a megabyte.  Neighbours in a shard's
+order that agree for 200 bytes are repeated.  Where an anchor goes on in further
+shards, their transforms are merged without sorting suffixes again: all suffixes
+start out in one block, and each round moves from every suffix to the one two bytes
+earlier and refines the interleave by these two bytes, which the transforms hold.
+Suffixes in one block then share a prefix two bytes longer.  A block with suffixes of
+one shard only has nothing to add to that shard's order and drops out; what is left
+after 100 rounds repeats across shards.
+
+An anchor with very much different text, such as the edge of a passage that a
+third of all documents quote, isn't gathered: its windows are counted by 128-bit
+hashes instead.
 
 A NULL text counts as empty.  Rows with the same id and text are two texts, and
 so repeat each other.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +36,11 @@ from orderlake.llm.common import staged
 
 WINDOW = 200
 GRAM = 32
-#: Different segments of one anchor that are compared in one task.
-GATHERED_SEGMENTS = 20_000
+#: Bytes of different segments of one anchor that are compared in one task.
+GATHERED_BYTES = 8 << 20
+#: Bytes of segments that are sorted together.
+SHARD_BYTES = 1 << 20
 _BLOCK = 1 << 20
-_BATCH = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 DOCUMENT = ["doc_id", "body"]
@@ -104,30 +109,93 @@ def find_segments(docs: DataFrame) -> DataFrame:
         find, f"anchor long, digest long, doc_id {id_type}, body int, start int, windows int")
 
 
-def repeated_windows(segments: list[bytes]) -> list[np.ndarray]:
-    """Per segment, the positions whose window occurs more than once in all segments."""
-    ends = np.cumsum([len(s) for s in segments])
-    data = np.frombuffer(b"".join(segments), np.uint8).astype(np.uint16)
-    pairs = np.append(data[:-1] << 8 | data[1:], np.uint16(0))
-    lengths = np.diff(ends, prepend=0)
-    left = np.append((np.arange(len(data)) - np.repeat(ends - lengths, lengths)), 0).astype(np.int32)
-    # Each position of a segment, and its end, which is written as one past its last byte.
-    suffixes = np.concatenate([np.arange(len(data), dtype=np.int32), ends.astype(np.int32)])
-    room = np.concatenate([left[:-1], lengths.astype(np.int32)])
-    block = np.zeros(len(suffixes), np.int32)
+@dataclass
+class Shard:
+    """The Burrows-Wheeler transform of some segments; a place is a suffix's rank."""
+
+    #: Where each segment starts in the joined text, in which a free byte follows each segment.
+    starts: np.ndarray
+    #: The position in the joined text, by place.
+    suffixes: np.ndarray
+    #: The two bytes before the suffix, by place.
+    before: np.ndarray
+    #: The place of the suffix two bytes earlier, or -1 at a segment's start.
+    earlier: np.ndarray
+    #: Whether the suffix agrees with a neighbour for a whole window, by place.
+    repeated: np.ndarray
+
+    @classmethod
+    def of(cls, segments: list[bytes]) -> "Shard":
+        lengths = np.array([len(s) + 1 for s in segments])
+        ends = np.cumsum(lengths)
+        data = np.frombuffer(b"\0".join([*segments, b""]), np.uint8)
+        room = np.repeat(ends, lengths) - np.arange(1, len(data) + 1)
+        suffixes, fresh = _sorted_suffixes(data, room)
+
+        place = np.empty(len(data), np.int32)
+        place[suffixes] = np.arange(len(data), dtype=np.int32)
+        earlier = np.full(len(data), -1, np.int32)
+        inside = np.arange(len(data)) - np.repeat(ends - lengths, lengths) >= 2
+        earlier[place[inside]] = place[np.flatnonzero(inside) - 2]
+        pairs = np.roll(data, 2).astype(np.uint16) << 8 | np.roll(data, 1)
+        repeated = ~(fresh & np.append(fresh[1:], True)) & (room[suffixes] >= WINDOW)
+        return cls(ends - lengths, suffixes, pairs[suffixes], earlier, repeated)
+
+    def windows(self) -> list[np.ndarray]:
+        """The positions of repeated windows in each segment."""
+        found = np.sort(self.suffixes[self.repeated])
+        return [part - start for part, start in
+                zip(np.split(found, np.searchsorted(found, self.starts[1:])), self.starts)]
+
+
+def _sorted_suffixes(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes by their first ``WINDOW`` bytes, and whether each differs from the one before.
+
+    ``room`` is the number of bytes up to the segment's end, which sorts before any byte.
+    """
+    depth, key = 7, np.zeros(len(data), np.int64)
+    for k in range(depth):
+        following = np.zeros(len(data), np.int64)
+        following[:len(data) - k] = data[k:]
+        key = key << 9 | np.where(room > k, following + 1, 0)
+    while True:
+        suffixes = np.argsort(key)
+        fresh = np.diff(key[suffixes], prepend=-1) != 0
+        if depth == WINDOW or fresh.all():
+            return suffixes.astype(np.int32), fresh
+        rank = np.empty(len(data), np.int64)
+        rank[suffixes] = np.cumsum(fresh)
+        further = min(depth, WINDOW - depth)
+        key = rank << 32
+        reaching = np.flatnonzero(room >= further)
+        key[reaching] |= rank[reaching + further]
+        depth += further
+
+
+def mark_shared_windows(shards: list[Shard]) -> None:
+    """Merge the shards' transforms and mark as repeated what stands in several of them."""
+    sizes = [len(shard.suffixes) for shard in shards]
+    first = np.cumsum([0, *sizes[:-1]])
+    owner = np.repeat(np.arange(len(shards), dtype=np.int32), sizes)
+    before = np.concatenate([shard.before for shard in shards])
+    earlier = np.concatenate([np.where(shard.earlier < 0, -1, shard.earlier + np.int32(at))
+                              for shard, at in zip(shards, first)])
+    places, block = np.arange(len(owner)), np.zeros(len(owner), np.int32)
     for _ in range(WINDOW // 2):
-        inside = room >= 2
-        suffixes, room, block = suffixes[inside] - 2, room[inside] - 2, block[inside]
-        before = pairs[suffixes]
-        order = np.argsort(before, kind="stable")
-        suffixes, room, block, before = suffixes[order], room[order], block[order], before[order]
-        new = np.ones(len(block) + 1, bool)
-        new[1:-1] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-        shared = ~(new[:-1] & new[1:])
-        suffixes, room, block = suffixes[shared], room[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
-    found = np.sort(suffixes)
-    cuts = np.searchsorted(found, ends)
-    return [part - start for part, start in zip(np.split(found, cuts[:-1]), ends - lengths)]
+        inside = earlier[places] >= 0
+        places, block = places[inside], block[inside]
+        symbols = before[places]
+        order = np.argsort(symbols, kind="stable")
+        places, block, symbols = earlier[places[order]], block[order], symbols[order]
+        same = (symbols[1:] == symbols[:-1]) & (block[1:] == block[:-1])
+        block = np.cumsum(np.append(False, ~same)[:len(places)], dtype=np.int32)
+        owners = owner[places]
+        mixed = np.zeros(len(places), bool)
+        mixed[block[1:][same & (owners[1:] != owners[:-1])]] = True
+        shared = mixed[block]
+        places, block = places[shared], block[shared]
+    for k, (shard, at) in enumerate(zip(shards, first)):
+        shard.repeated[places[owner[places] == k] - at] = True
 
 
 def _ranges(positions: np.ndarray) -> list[dict]:
@@ -142,24 +210,35 @@ def _ranges(positions: np.ndarray) -> list[dict]:
 _RANGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
-def compare_segments(segments: DataFrame) -> DataFrame:
+def compare_segments(segments: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per different segment (anchor, digest, data), the ``ranges`` of its repeated windows."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> pa.RecordBatch:
-            ranges = [_ranges(p) for p in repeated_windows([row["data"] for row in held])]
+            if len(shards) > 1:
+                mark_shared_windows(shards)
+            ranges = [_ranges(windows) for shard in shards for windows in shard.windows()]
             return pa.RecordBatch.from_arrays(
-                [pa.array([row[name] for row in held], pa.int64()) for name in SEGMENT]
-                + [pa.array(ranges, _RANGES)], [*SEGMENT, "ranges"])
+                [*(pa.array(ids, pa.int64()) for ids in zip(*keys)), pa.array(ranges, _RANGES)],
+                [*SEGMENT, "ranges"])
 
-        held, size = [], 0
+        # Segments not yet in a shard, the shards before them, and the keys of both.
+        held, size, shards, keys = [], 0, [], []
         for batch in batches:
             for row in (row for at in range(0, len(batch), 1000) for row in batch.slice(at, 1000).to_pylist()):
-                if size > _BATCH and row["anchor"] != held[-1]["anchor"]:
-                    yield found()
+                if size >= shard_bytes:
+                    shards.append(Shard.of(held))
                     held, size = [], 0
-                held.append(row)
+                if shards and row["anchor"] != keys[-1][0]:
+                    if held:
+                        shards.append(Shard.of(held))
+                    yield found()
+                    held, size, shards, keys = [], 0, [], []
+                held.append(row["data"])
                 size += len(row["data"])
+                keys.append((row["anchor"], row["digest"]))
         if held:
+            shards.append(Shard.of(held))
+        if shards:
             yield found()
 
     return (segments.select(*SEGMENT, "data").repartition("anchor").sortWithinPartitions("anchor")
@@ -186,7 +265,7 @@ def count_windows(segments: DataFrame) -> DataFrame:
         *SEGMENT, F.array(F.struct("first", (F.col("first") + 1).alias("last"))).alias("ranges"))
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame, gathered: int = GATHERED_SEGMENTS) -> DataFrame:
+def repeated_spans(spark: SparkSession, docs: DataFrame, gathered: int = GATHERED_BYTES) -> DataFrame:
     """Document and byte ``span`` (first, last exclusive) of repeated windows; spans can overlap."""
     segments = staged(spark, find_segments(docs), "segments")
     anchors = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.min("digest").alias("low"),
@@ -203,7 +282,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, gathered: int = GATHERE
             .select(*SEGMENT, "copies", F.expr(f"substring(data, start + 1, windows + {WINDOW - 1})")
                     .alias("data")).dropDuplicates(SEGMENT))
     data = staged(spark, data, "segment-texts")
-    many = data.groupBy("anchor").count().filter(F.col("count") > gathered).select("anchor")
+    many = (data.groupBy("anchor").agg(F.sum(F.length("data")).alias("size"))
+            .filter(F.col("size") > gathered).select("anchor"))
     ranges = (compare_segments(data.join(many, "anchor", "left_anti"))
               .unionByName(count_windows(data.join(many, "anchor", "left_semi"))))
     ranges = staged(spark, ranges.filter(F.size("ranges") > 0), "repeated-ranges")
@@ -238,7 +318,7 @@ def _cut(data: bytes, spans: list | None) -> tuple[bytes, int, int]:
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame,
-                          gathered: int = GATHERED_SEGMENTS) -> DataFrame:
+                          gathered: int = GATHERED_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every row."""
     docs = docs.select("doc_id", F.hash("text").alias("body"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("data"))

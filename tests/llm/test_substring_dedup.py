@@ -40,7 +40,7 @@ def quoting_docs(spark):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
 
 
-@pytest.mark.parametrize("gathered", [20_000, 1])
+@pytest.mark.parametrize("gathered", [substring_dedup.GATHERED_BYTES, 1])
 @pytest.mark.parametrize("name", ["quoting_docs", "odd_docs", "stored_docs", "empty_docs"])
 def test_repeated_strings_leave_every_text(spark, request, name, gathered):
     docs = request.getfixturevalue(name)
@@ -57,3 +57,37 @@ def test_windows_across_blocks(monkeypatch):
     monkeypatch.setattr(substring_dedup, "_BLOCK", 700)
     windows = sorted(start + i for _, _, start, n in substring_dedup.text_segments(data) for i in range(n))
     assert windows == list(range(len(data) - 199))
+
+
+@pytest.mark.parametrize("n_shards", [1, 2, 5])
+def test_merged_shards_find_every_repeated_window(n_shards):
+    """Made-up segments of few letters, periodic ones, zero bytes and copies, dealt over shards."""
+    draw = random.Random(n_shards)
+    core = bytes(draw.choices(b"ab\0", k=450))
+    segments = [core[a:a + n] for a, n in [(0, 450), (1, 300), (0, 200), (249, 201), (3, 447), (250, 200)]]
+    segments += [b"\0" * 200, b"\0" * 230, b"ab" * 130, b"ba" * 101, bytes(draw.choices(b"ab", k=900)), core]
+    segments += [draw.randbytes(7) + core[at:at + 260] + draw.randbytes(5) for at in range(0, 190, 9)]
+    draw.shuffle(segments)
+    seen = Counter(s[i:i + 200] for s in segments for i in range(len(s) - 199))
+    parts = [segments[k::n_shards] for k in range(n_shards)]
+    shards = [substring_dedup.Shard.of(part) for part in parts]
+    substring_dedup.mark_shared_windows(shards)
+    for part, shard in zip(parts, shards):
+        assert [w.tolist() for w in shard.windows()] == [
+            [i for i in range(len(s) - 199) if seen[s[i:i + 200]] > 1] for s in part]
+
+
+@pytest.mark.parametrize("shard_bytes", [1, 900, 1 << 20])
+def test_anchors_that_go_on_in_further_shards(spark, shard_bytes):
+    """Made-up segments of three anchors; the size of a shard doesn't change what is found."""
+    draw = random.Random(5)
+    cores = [draw.randbytes(400) for _ in range(3)]
+    rows = [(i % 3, i, cores[i % 3][at:at + n]) for i, (at, n) in enumerate(
+        [(0, 400), (0, 210), (5, 200), (150, 250), (200, 200), (0, 201), (9, 205), (1, 200), (180, 220), (7, 350)])]
+    rows.append((7, 99, draw.randbytes(260)))
+    seen = Counter(data[i:i + 200] for _, _, data in rows for i in range(len(data) - 199))
+    segments = spark.createDataFrame(rows, "anchor long, digest long, data binary")
+    found = {row.digest: [i for r in row.ranges for i in range(r.first, r.last)]
+             for row in substring_dedup.compare_segments(segments, shard_bytes).collect()}
+    assert found == {digest: [i for i in range(len(data) - 199) if seen[data[i:i + 200]] > 1]
+                     for _, digest, data in rows}
