@@ -8,7 +8,8 @@ unigram model; a character outside the vocabulary costs ten below the worst
 piece and counts as its UTF-8 bytes.
 
 Words start at each space, which the vocabulary writes as U+2581.  A NULL or
-empty text has no tokens.
+empty text has no tokens.  Texts are counted whole, however long they or their words
+are; repeated rows are counted each, and columns other than ids and texts are ignored.
 """
 
 from functools import lru_cache
@@ -21,7 +22,9 @@ from orderlake.llm.common import per_document, read_bytes, text_function
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 300_000
+#: Characters of different words whose counts a task remembers; longer words are counted each time.
+CACHED_CHARACTERS = 3_000_000
+LONGEST_CACHED = 100
 
 
 def read_pieces(model: bytes) -> list[tuple[str, float]]:
@@ -64,6 +67,20 @@ def count_word(automaton, unknown: float, word: str) -> tuple[int, float]:
 def _counter(model: bytes):
     automaton, unknown = _automaton(model)
     known: dict[str, tuple[int, float]] = {}
+    held = 0
+
+    def of_word(word: str) -> tuple[int, float]:
+        nonlocal held
+        found = known.get(word)
+        if found is None:
+            found = count_word(automaton, unknown, SPACE + word)
+            if len(word) <= LONGEST_CACHED:
+                if held > CACHED_CHARACTERS:
+                    known.clear()
+                    held = 0
+                known[word] = found
+                held += len(word) + 1
+        return found
 
     def count(text: str | None) -> tuple[int, int, float]:
         if not text:
@@ -72,11 +89,7 @@ def _counter(model: bytes):
         words = text.split(" ")
         if not words[0]:
             del words[0]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = count_word(automaton, unknown, SPACE + word)
-        found = [known[word] for word in words]
+        found = [of_word(word) for word in words]
         return len(words), sum([f[0] for f in found]), sum([f[1] for f in found])
 
     return lambda texts: [count(text) for text in texts]

@@ -1,12 +1,13 @@
 """Repeated 200-byte strings against brute force."""
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import substring_dedup
+from orderlake.llm import queries, substring_dedup
 
 from .conftest import pairs, sorted_rows
 
@@ -51,6 +52,13 @@ def test_repeated_strings_leave_every_text(spark, request, name, gathered):
     assert sorted_rows(rows) == sorted_rows(brute_force(pairs(docs)))
 
 
+def test_stored_documents_without_repeated_strings(spark, stored_dir, stored_docs):
+    found = queries.repeated_strings(spark, stored_dir)
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted_rows(found.collect()) == sorted_rows(
+        (*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in brute_force(pairs(stored_docs)))
+
+
 def test_windows_across_blocks(monkeypatch):
     """A text longer than a block gives the same windows, none twice."""
     data = random.Random(1).randbytes(5000)
