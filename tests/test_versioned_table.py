@@ -328,3 +328,19 @@ def test_rewrite_reads_only_touched_partitions(spark, tmp_root):
     files = {r[0] for r in df.select(F.input_file_name()).collect()}
     assert len(files) == 1 and all("order_date=2024-03-02" in f for f in files)
     assert _rows(df) == normalized([r for r in ROWS if r[2] == " DE "])
+
+
+def test_clustering_spreads_small_files_over_several_writers(spark, tmp_root):
+    """One partition of 600 small files: one task would write them one after the other."""
+    t = VersionedTable(spark, f"{tmp_root}/t", max_file_rows=2)
+    t.write(_many(spark, 0, 600))
+    t.append(_many(spark, 600, 600))
+    before = _rows(t.read())
+    t.zorder(["customer_id"], max_overlap=0)
+    writers = {Path(r.path).name.split("-")[1] for r in t.live_files().collect()}
+    assert len(writers) == 3 and _rows(t.read()) == before
+
+
+def test_new_files_have_no_checksum_file_beside_them(spark, tmp_root):
+    t = _table(spark, tmp_root)
+    assert list(Path(t.data_root).rglob("part-*.parquet")) and not list(Path(t.data_root).rglob(".part-*.crc"))
