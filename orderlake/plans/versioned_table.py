@@ -542,18 +542,21 @@ class VersionedTable:
         # full snapshot would scan every partition (dynamic pruning does not
         # fire for an unfiltered key table), which at scale is the whole table.
         source = self.read(latest, partitions=touched)
+        # Rows that stay in their partition are written by the task that reads their
+        # file: no shuffle, and no partition gains a small file.
         changed = 0
         if operation == "UPDATE":
             # Rows are marked on the way in and counted in the stage that writes
             # them, where a repeated task counts once.
             obs = Observation(f"update_{commit[:8]}")
             out = self._check_partition_keys(new_rows(source.withColumn("_changed", counter)))
-            out = (out.hint("rebalance", *self.partition_by)
-                   .observe(obs, F.count_if("_changed").alias("changed")).drop("_changed"))
+            if moves:
+                out = out.hint("rebalance", *self.partition_by)
+            out = out.observe(obs, F.count_if("_changed").alias("changed")).drop("_changed")
             written = self._write_shaped(out, commit)
             changed = int(obs.get.get("changed", 0) or 0)
         else:
-            written = self._write_rows(new_rows(source), commit)
+            written = self._write_shaped(new_rows(source), commit)
         return self._commit(version, commit, latest, operation, params, self.schema_at(latest),
                             self._replace_entries(written, touched), updated=changed,
                             timestamp=timestamp)

@@ -344,3 +344,19 @@ def test_clustering_spreads_small_files_over_several_writers(spark, tmp_root):
 def test_new_files_have_no_checksum_file_beside_them(spark, tmp_root):
     t = _table(spark, tmp_root)
     assert list(Path(t.data_root).rglob("part-*.parquet")) and not list(Path(t.data_root).rglob(".part-*.crc"))
+
+
+def test_only_rows_that_move_are_shuffled_by_a_change(spark, tmp_root, monkeypatch):
+    t = _table(spark, tmp_root)
+    plans, write = [], VersionedTable._write_shaped
+
+    def watched(table, rows, commit):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, rows, commit)
+
+    monkeypatch.setattr(VersionedTable, "_write_shaped", watched)
+    t.update(F.col("amount") > 100, {"status": F.lit("SENT")})
+    t.delete(F.col("amount") < 6)
+    t.update(F.col("order_id") == "o5", {"order_date": F.lit(D1)})
+    assert ["RebalancePartitions" in plan for plan in plans] == [False, False, True]
+    assert t.read().count() == 4 and t.partition_files().where("files > 1").count() == 0
