@@ -834,7 +834,6 @@ class VersionedTable:
         iv = self.entry_intervals().where(F.col("path").isNotNull())
         times = self._raw_history().select(F.col("version").alias("until_version"),
                                            F.col("timestamp").alias("superseded_at"))
-        folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
         per_path = (iv.groupBy("path")
                     .agg(F.max("until_version").alias("until_version"),
                          F.count_if(F.col("until_version").isNull()).alias("open"),
@@ -842,16 +841,20 @@ class VersionedTable:
                          # A restore names earlier files again; the first entry wrote them.
                          F.min_by("commit", "from_version").alias("commit")))
         is_expired = (F.col("open") == 0) & (F.col("superseded_at") < F.lit(cutoff))
-        expired = (per_path.join(times, "until_version", "left").withColumn("folder", folder)
-                   # Files of a job's partition folder share one lifetime, so a folder
-                   # whose files are all expired goes in one call instead of one per file.
-                   .withColumn("whole", F.min(F.coalesce(is_expired, F.lit(False)))
-                               .over(Window.partitionBy("folder")))
-                   .where(is_expired)
+        listed = (per_path.join(times, "until_version", "left")
+                  .withColumn("expired", F.coalesce(is_expired, F.lit(False))).withColumn("target", F.col("path")))
+        # A folder whose files are all expired goes in one call instead of one per file:
+        # a partition's, one of several partitions, or all that a job wrote.
+        for level in range(1, len(self.partition_by) + 2):
+            folder = F.regexp_extract("path", rf"^(.*?)(?:/[^/]*){{{level}}}$", 1)
+            listed = (listed.withColumn("folder", folder)
+                      .withColumn("whole", F.min("expired").over(Window.partitionBy("folder")))
+                      .withColumn("target", F.when(F.col("whole"), F.col("folder")).otherwise(F.col("target"))))
+        expired = (listed.where("expired")
                    .select("path", F.col("until_version").alias("removed_version"),
                            F.col("superseded_at").alias("removed_at"), "size_bytes",
                            F.col("commit").isin(sorted(self._own_commits)).alias("own"),
-                           F.when(F.col("whole"), F.col("folder")).otherwise(F.col("path")).alias("target")))
+                           "target"))
         if dry_run:
             return expired.drop("own", "target")
 

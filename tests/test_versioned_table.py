@@ -360,3 +360,20 @@ def test_only_rows_that_move_are_shuffled_by_a_change(spark, tmp_root, monkeypat
     t.update(F.col("order_id") == "o5", {"order_date": F.lit(D1)})
     assert ["RebalancePartitions" in plan for plan in plans] == [False, False, True]
     assert t.read().count() == 4 and t.partition_files().where("files > 1").count() == 0
+
+
+def test_retention_deletes_a_whole_job_in_one_call(spark, tmp_root, monkeypatch):
+    from orderlake.plans import versioned_table
+
+    t = _table(spark, tmp_root)
+    t.update(F.col("amount") > 0, {"status": F.lit("SENT")})
+    t.delete(F.col("country") == "IN")
+    calls, delete = [], versioned_table._delete_path
+    monkeypatch.setattr(versioned_table, "_delete_path",
+                        lambda spark, path, recursive=False: calls.append(path) or delete(spark, path, recursive))
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1)
+    report = t.expire(retain_hours=1, now=now, dry_run=False).collect()
+    assert len(report) == 6 and all(r["deleted"] for r in report)
+    # All that the first job wrote, and the two days of one country that the second one did.
+    assert sorted(Path(urllib.parse.unquote(c)).name.split("=")[0] for c in calls) == ["commit", "country"]
+    assert _rows(t.read()) == normalized([r[:4] + ("SENT",) + r[5:] for r in ROWS if r[2] != "IN"])
