@@ -543,7 +543,8 @@ class VersionedTable:
         # fire for an unfiltered key table), which at scale is the whole table.
         source = self.read(latest, partitions=touched)
         # Rows that stay in their partition are written by the task that reads their
-        # file: no shuffle, and no partition gains a small file.
+        # file: no shuffle, and no partition gains a small file.  Several small files
+        # of a partition stay several until it is compacted.
         changed = 0
         if operation == "UPDATE":
             # Rows are marked on the way in and counted in the stage that writes

@@ -39,7 +39,8 @@ def bloom_filters(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 def without_side_files(spark: SparkSession) -> dict[str, str]:
     """Writer options that spare files on a local or mounted disk their ``.crc`` file.
 
-    Parquet pages carry checksums of their own.  Without Hadoop's native library, each
+    Parquet pages carry checksums of their own, which readers check on request
+    (``parquet.page.verify-checksum.enabled``).  Without Hadoop's native library, each
     new file costs a process that sets its permissions, which takes longer than writing
     a small partition.  Other file systems, and one that the session names for
     ``file:`` paths itself, are left as they are.
