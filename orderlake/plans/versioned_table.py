@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from orderlake.functions.dates import utc_date
 from orderlake.operators.transforms import latest_per_key
 from orderlake.session import listing_parallelism, spread_small_writes
-from orderlake.sources.storage import LOOKUP_COLUMNS, bloom_filters, without_side_files
+from orderlake.sources.storage import LOOKUP_COLUMNS, bloom_filters, gathered, without_side_files
 
 def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
     """Schema of the file entries of a table with the given partition columns."""
@@ -360,12 +360,11 @@ class VersionedTable:
     def _write_rows(self, df: DataFrame, commit: str) -> DataFrame:
         """Writes rows into a new commit folder; returns their file entries.
 
-        A ``rebalance`` on the partition keys gives each partition one writer
-        task (adaptive execution splits a partition too big for one), so a
+        Each partition gets one writer task (several if it is too big for one), so a
         partition gets few files instead of one per upstream task.
         """
         rows = self._check_partition_keys(df)
-        return self._write_shaped(rows.hint("rebalance", *self.partition_by), commit)
+        return self._write_shaped(gathered(rows, self.partition_by), commit)
 
     def _new_commit(self) -> tuple[int, str, int | None]:
         latest = self.latest_version()
@@ -552,7 +551,7 @@ class VersionedTable:
             obs = Observation(f"update_{commit[:8]}")
             out = self._check_partition_keys(new_rows(source.withColumn("_changed", counter)))
             if moves:
-                out = out.hint("rebalance", *self.partition_by)
+                out = gathered(out, self.partition_by)
             out = out.observe(obs, F.count_if("_changed").alias("changed")).drop("_changed")
             written = self._write_shaped(out, commit)
             changed = int(obs.get.get("changed", 0) or 0)

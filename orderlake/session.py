@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
 
 #: Tasks that a small write is spread over, for each core.
 WRITERS_PER_CORE = 4
+#: Shuffled bytes of one table partition above which several tasks write it.
+WRITER_BYTES = 128 * 1024 * 1024
 
 
 def build_session(master: str = "local[*]", app: str = "orderlake",
@@ -116,10 +118,14 @@ def spread_small_writes(spark: SparkSession):
     which sends a few MB of rows for thousands of day partitions to a single
     writer task.  It also aims at one task per core and often makes one more, for
     which all other cores then wait; several tasks per core even that out.  Large
-    writes are unaffected: their partitions are far above this floor and are sized
-    by the advisory partition size.
+    writes are unaffected: their partitions are far above this floor.
+
+    A task takes up to ``WRITER_BYTES``, whatever size the session advises for
+    shuffles.  Where adaptive execution splits a shuffle partition, each part gets rows of
+    all table partitions in it, and so writes another file for every one of them.
     """
     tasks = WRITERS_PER_CORE * max(1, spark.sparkContext.defaultParallelism)
     return scoped_conf(spark, {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(WRITER_BYTES),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks)})

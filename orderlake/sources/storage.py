@@ -19,6 +19,23 @@ from orderlake.session import listing_parallelism, spread_small_writes
 
 #: Columns by whose single values orders are looked up.
 LOOKUP_COLUMNS = ("customer_id",)
+#: Shuffle partitions that rows are dealt out to before a partitioned write, at least.
+#: Above 2,000, Spark keeps only average sizes of small ones.
+KEY_SHARDS = 2000
+
+
+def gathered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Brings the rows of each table partition together for a partitioned write.
+
+    Adaptive execution merges small shuffle partitions into tasks and splits large ones,
+    and each part of a split one writes a file for every table partition in it.  Many
+    small shuffle partitions hold few table partitions each, so only a table partition
+    that is itself too large for one task gets several files, however large the table is.
+    """
+    conf = df.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled") != "true":
+        return df.hint("rebalance", *by)
+    return df.hint("rebalance", max(KEY_SHARDS, int(conf.get("spark.sql.shuffle.partitions"))), *by)
 
 
 def bloom_filters(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -55,7 +72,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("country",
                       lookup_columns: Sequence[str] = LOOKUP_COLUMNS) -> str:
     """Creates a new partitioned Parquet table at ``path`` (which must not exist)."""
     with spread_small_writes(df.sparkSession):
-        (df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by)
+        (gathered(df, by).write.mode("errorifexists").partitionBy(*by)
          .options(**bloom_filters(df, lookup_columns)).parquet(path))
     return path
 

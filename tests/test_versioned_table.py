@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.versioned_table import TableError, VersionedTable, file_overlap
 from orderlake.operators import table_log
+from orderlake.session import scoped_conf
 from tests.conftest import normalized
 
 DDL = ("order_id string, customer_id string, country string, amount double, "
@@ -377,3 +378,21 @@ def test_retention_deletes_a_whole_job_in_one_call(spark, tmp_root, monkeypatch)
     # All that the first job wrote, and the two days of one country that the second one did.
     assert sorted(Path(urllib.parse.unquote(c)).name.split("=")[0] for c in calls) == ["commit", "country"]
     assert _rows(t.read()) == normalized([r[:4] + ("SENT",) + r[5:] for r in ROWS if r[2] != "IN"])
+
+
+def _daily_orders(spark, days=40):
+    """Made-up orders, a thousand a day, from eight upstream tasks."""
+    number = F.col("id").cast("string")
+    return spark.range(0, 1000 * days, 1, 8).select(
+        number.alias("order_id"), number.alias("customer_id"), F.lit("US").alias("country"),
+        F.lit(50.0).alias("amount"), F.lit("CREATED").alias("status"),
+        F.date_add(F.lit(D1), (F.col("id") % days).cast("int")).alias("order_date"))
+
+
+def test_a_partition_gets_one_file_where_shuffle_partitions_exceed_the_advised_size(spark, tmp_root):
+    t = VersionedTable(spark, f"{tmp_root}/orders")
+    with scoped_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                             "spark.sql.shuffle.partitions": "2"}):
+        t.write(_daily_orders(spark))
+    files = t.partition_files().collect()
+    assert len(files) == 40 and {(r["files"], r["rows"]) for r in files} == {(1, 1000)}
