@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import MONEY_DECIMAL
 from orderlake.plans.versioned_table import VersionedTable
-from orderlake.session import is_complete, read_table, scratch_dir
+from orderlake.session import is_complete, many_files_a_task, read_table, scratch_dir
 from orderlake.sources.orders import (
     BASE_NAMES, PAYMENT_NAMES, loadable_orders, quarantined_orders,
 )
@@ -125,14 +125,20 @@ def read_version(spark: SparkSession, base_dir: str) -> DataFrame:
 def version_summary(table: VersionedTable, versions) -> DataFrame:
     """Per version: operation, rows, status counts, partitions and amount total.
 
-    Every stored file is read and summed once, however many versions hold it.
+    Every stored file is read and summed once, however many versions hold it, and the
+    sums are written down, so that files are not opened again each time the result is used.
     """
+    spark = table.spark
     statuses = ["created", "paid", "cancelled"]
     held = table.held_files(versions)
     per_file = (table.read_files(held).groupBy("path")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      *[F.count_if(F.col("status") == s.upper()).alias(s) for s in statuses],
                      F.sum(F.col("amount").cast(MONEY_DECIMAL)).alias("amount")))
+    sums = scratch_dir(spark, "version_summary")
+    with many_files_a_task(spark):
+        per_file.write.parquet(sums)
+    per_file = spark.read.schema(per_file.schema).parquet(sums)
     totals = (held.join(per_file, "path").groupBy("version")
               .agg(*[F.sum(c).alias(c) for c in ["rows", *statuses]],
                    F.count_distinct(*table.partition_by).alias("partitions"),

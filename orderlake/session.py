@@ -129,3 +129,14 @@ def spread_small_writes(spark: SparkSession):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(WRITER_BYTES),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks)})
+
+
+def many_files_a_task(spark: SparkSession):
+    """Lets one task open many small files.
+
+    Spark counts each file as 4 MB more than it holds, so a task opens a handful of
+    files, and starting the tasks takes longer than reading footers or a few columns.
+    """
+    tasks = WRITERS_PER_CORE * max(1, spark.sparkContext.defaultParallelism)
+    return scoped_conf(spark, {"spark.sql.files.openCostInBytes": "256k",
+                               "spark.sql.files.minPartitionNum": str(tasks)})

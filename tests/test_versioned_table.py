@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.versioned_table import TableError, VersionedTable, file_overlap
 from orderlake.operators import table_log
-from orderlake.session import scoped_conf
+from orderlake.session import many_files_a_task, scoped_conf
 from tests.conftest import normalized
 
 DDL = ("order_id string, customer_id string, country string, amount double, "
@@ -396,3 +396,12 @@ def test_a_partition_gets_one_file_where_shuffle_partitions_exceed_the_advised_s
         t.write(_daily_orders(spark))
     files = t.partition_files().collect()
     assert len(files) == 40 and {(r["files"], r["rows"]) for r in files} == {(1, 1000)}
+
+
+def test_one_task_opens_many_small_files(spark, tmp_root):
+    t = VersionedTable(spark, f"{tmp_root}/orders")
+    t.write(_daily_orders(spark, 200))
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        assert t.read().rdd.getNumPartitions() >= 50
+        with many_files_a_task(spark):
+            assert t.read().rdd.getNumPartitions() <= 20
