@@ -45,7 +45,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.dates import utc_date
 from orderlake.operators.transforms import latest_per_key
-from orderlake.session import listing_parallelism, spread_small_writes
+from orderlake.session import listing_parallelism, many_files_a_task, spread_small_writes
 from orderlake.sources.storage import LOOKUP_COLUMNS, bloom_filters, gathered, without_side_files
 
 def entry_schema(partition_fields: Sequence[T.StructField]) -> T.StructType:
@@ -373,7 +373,8 @@ class VersionedTable:
     def _staged(self, rows: DataFrame, commit: str, name: str) -> DataFrame:
         """Rows that a job uses several times, kept beside the table until it commits."""
         path = f"{self.root}/_staging/commit={commit}/{name}"
-        rows.write.mode("errorifexists").parquet(path)
+        with many_files_a_task(self.spark):
+            rows.write.mode("errorifexists").parquet(path)
         self._staged_commits.add(commit)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -413,8 +414,9 @@ class VersionedTable:
         folder = f"{self.files_root}/version={version}/commit={commit}"
         if entries is None:
             entries = self.spark.createDataFrame([], stored)
-        (entries.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
-         .write.mode("errorifexists").parquet(folder))
+        with many_files_a_task(self.spark):
+            (entries.select(*[F.col(f.name).cast(f.dataType) for f in stored.fields])
+             .write.mode("errorifexists").parquet(folder))
         if touched is not None:
             present = self.spark.read.schema(stored).parquet(folder).select(*self.partition_by)
             empty = (touched.select(*self.partition_by).distinct()
@@ -880,7 +882,7 @@ class VersionedTable:
         Returns one entry per new file with its record count.
         """
         out = f"{self.data_root}/commit={commit}"
-        with spread_small_writes(self.spark):
+        with spread_small_writes(self.spark), many_files_a_task(self.spark):
             (rows.write.mode("errorifexists").partitionBy(*self.partition_by)
              .option("maxRecordsPerFile", self.max_file_rows)
              .options(**bloom_filters(rows, self.lookup_columns), **without_side_files(self.spark)).parquet(out))

@@ -405,3 +405,18 @@ def test_one_task_opens_many_small_files(spark, tmp_root):
         assert t.read().rdd.getNumPartitions() >= 50
         with many_files_a_task(spark):
             assert t.read().rdd.getNumPartitions() <= 20
+
+
+def test_changes_open_many_small_files_in_one_task(spark, tmp_root):
+    t = VersionedTable(spark, f"{tmp_root}/orders")
+    t.write(_daily_orders(spark, 200))
+    tracker, group = spark.sparkContext.statusTracker(), f"update {tmp_root}"
+    spark.sparkContext.setJobGroup(group, "an update of every partition")
+    try:
+        with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+            t.update(F.col("status") == "CREATED", {"status": F.lit("PAID")})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group)
+              for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 40
